@@ -152,7 +152,7 @@ def top_brand_listings(filtered: DataFrame, top_n: int = 10) -> DataFrame:
     broadcast and the listings are filtered in place, without a shuffle.
     """
     top = _top_brands(filtered, top_n, F.count(F.lit(1)), "count").select("brand")
-    return filtered.join(F.broadcast(top), "brand", "left_semi")
+    return filtered.join(F.broadcast(top), "brand", "left_semi").select(*filtered.columns)
 
 
 def brand_demand_mix(filtered: DataFrame, top_n: int = 10) -> DataFrame:
