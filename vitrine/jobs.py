@@ -366,3 +366,78 @@ def market_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_rating_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.high_rating_cluster(_filtered(spark, data_dir))
+
+
+# --- loads and sinks ---------------------------------------------------------
+
+def _seeded_store(spark: SparkSession, t: TableFolder, label: str, table=True, manifest=True):
+    from vitrine.session import run_dir
+    from vitrine.sources.store import ListingStore
+
+    store = ListingStore(spark, run_dir(spark, label))
+    return store.bootstrap(
+        table=t.curated_listings.select(*CURATED_COLUMNS) if table else None,
+        manifest=t.processed_manifest if manifest else None,
+    )
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new raw files into a store seeded with the stored table and
+    manifest (replace mode) and return the table after the run."""
+    from vitrine.plans.etl import REPLACE
+    from vitrine.plans.etl import run_etl as load
+
+    t = _tables(spark, data_dir)
+    store = _seeded_store(spark, t, "run_etl")
+    load(t.crawl_files, t.raw_listings, store, _rules(t), _noise(t), FIXED_CONFIG, REPLACE)
+    return store.read_table()
+
+
+def run_etl_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`run_etl`, merging the new listings into the stored table."""
+    from vitrine.plans.etl import ACCUMULATE
+    from vitrine.plans.etl import run_etl as load
+
+    t = _tables(spark, data_dir)
+    store = _seeded_store(spark, t, "run_etl_accumulate")
+    load(t.crawl_files, t.raw_listings, store, _rules(t), _noise(t), FIXED_CONFIG, ACCUMULATE)
+    return store.read_table()
+
+
+def register_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the new raw files in a copy of the manifest and return it."""
+    from vitrine.sources.raw import select_new_files as new_files
+
+    t = _tables(spark, data_dir)
+    store = _seeded_store(spark, t, "register_processed_files", table=False)
+    names = store.spark.read.parquet(store.stage_frame(new_files(t.crawl_files, store.read_manifest()).select("source_file")))
+    store.register(names)
+    return store.read_manifest()
+
+
+def write_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a store's table with the stored listings and read it back."""
+    t = _tables(spark, data_dir)
+    store = _seeded_store(spark, t, "write_listings_table", table=False, manifest=False)
+    store.write_table(t.curated_listings)
+    return store.read_table()
+
+
+def write_processed_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the JSON-lines copy of the stored listings and read it back."""
+    t = _tables(spark, data_dir)
+    store = _seeded_store(spark, t, "write_processed_jsonl", table=False, manifest=False)
+    store.write_jsonl(t.curated_listings)
+    return store.read_jsonl()
+
+
+def read_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.sources.store import read_listings_table as read
+
+    return read(spark, f"{data_dir.rstrip('/')}/curated_listings.parquet").select(*CURATED_COLUMNS)
+
+
+def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.sources.store import require_columns as check
+
+    return check(_listings(_tables(spark, data_dir)))

@@ -7,11 +7,21 @@ registered under their own names; tests compare both.
 # Shape of a plain number after the money or rating rewrite.
 _NUM = r"'[+-]?[0-9]+(\.[0-9]+)?'"
 
+# Raw files, and the raw files not yet loaded.
+_ALL_FILES = "SELECT source_file FROM crawl_files WHERE ends_with(source_file, '.jsonl')"
+_NEW_FILES = _ALL_FILES + " AND source_file NOT IN (SELECT source_file FROM processed_manifest)"
+
+
+def _parsed(files_sql: str) -> str:
+    """CTEs from raw lines of the given files to flagged, deduplicated rows."""
+    return _PARSED_TEMPLATE.replace("<FILES>", files_sql)
+
+
 # Raw lines of raw files with parsed money and rating texts.
-_PARSED = rf"""
+_PARSED_TEMPLATE = rf"""
 lines AS (
   SELECT l.* FROM raw_listings l
-  WHERE l.source_file IN (SELECT source_file FROM crawl_files WHERE ends_with(source_file, '.jsonl'))
+  WHERE l.source_file IN (<FILES>)
 ),
 txt AS (
   SELECT *,
@@ -56,6 +66,8 @@ flagged AS (
 )
 """
 
+_PARSED = _parsed(_ALL_FILES)
+
 CLEAN_LISTINGS_SQL = f"""
 WITH {_PARSED}
 SELECT name, brand, seller, reviews_rating_number, sales_bucket, old_money, new_money,
@@ -193,3 +205,29 @@ FROM crawl_files f LEFT JOIN p ON p.source_file = f.source_file
 WHERE ends_with(f.source_file, '.jsonl')
 GROUP BY f.source_file
 """
+
+_NEW_BATCH = f"""
+WITH {_parsed(_NEW_FILES)},
+batch AS (
+  SELECT name, brand, seller, reviews_rating_number, sales_bucket, old_money, new_money,
+    url AS _source, source_file, TIMESTAMP '2026-01-01 00:00:00' AS _datetime
+  FROM flagged WHERE ok_noise AND ok_price AND ok_brand
+)"""
+
+RUN_ETL_SQL = f"""
+{_NEW_BATCH}
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM curated_listings WHERE NOT EXISTS (SELECT 1 FROM batch)
+"""
+
+RUN_ETL_ACCUMULATE_SQL = f"""
+{_NEW_BATCH}
+SELECT c.* FROM curated_listings c WHERE NOT EXISTS (
+  SELECT 1 FROM batch b
+  WHERE b.brand IS NOT DISTINCT FROM c.brand AND b.name IS NOT DISTINCT FROM c.name
+    AND b.old_money IS NOT DISTINCT FROM c.old_money AND b.new_money IS NOT DISTINCT FROM c.new_money
+    AND b.seller IS NOT DISTINCT FROM c.seller AND b.sales_bucket IS NOT DISTINCT FROM c.sales_bucket)
+UNION ALL
+SELECT * FROM batch
+"""

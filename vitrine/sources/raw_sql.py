@@ -19,3 +19,21 @@ SELECT source_file FROM crawl_files
 WHERE ends_with(source_file, '.jsonl')
   AND source_file NOT IN (SELECT source_file FROM processed_manifest)
 """
+
+REGISTER_PROCESSED_FILES_SQL = f"""
+SELECT source_file FROM processed_manifest
+UNION ALL
+{SELECT_NEW_FILES_SQL}
+"""
+
+_CURATED = """
+SELECT name, brand, seller, reviews_rating_number, sales_bucket, old_money, new_money, _source,
+  source_file, _datetime
+FROM curated_listings
+"""
+
+# Sinks and readers return the stored rows unchanged.
+WRITE_LISTINGS_TABLE_SQL = _CURATED
+WRITE_PROCESSED_JSONL_SQL = _CURATED
+READ_LISTINGS_TABLE_SQL = _CURATED
+REQUIRE_COLUMNS_SQL = _CURATED
