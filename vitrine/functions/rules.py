@@ -93,9 +93,25 @@ class NoiseTerms:
 
     @property
     def pattern(self) -> str:
-        """One case-insensitive Unicode regex matching any term as a word."""
-        alts = (whole_word_pattern(t) for t in dict.fromkeys(self.terms) if t)
-        return "(?iu)(?:" + "|".join(alts) + ")"
+        """One case-insensitive Unicode regex matching any term as a word.
+
+        Terms sharing the same kind of first and last character share one
+        pair of boundary checks around an alternation, so the engine tests
+        the boundary once per position instead of once per term; this is
+        several times faster than one lookaround pair per term.
+        """
+        groups: dict[tuple[bool, bool], list[str]] = {}
+        for t in dict.fromkeys(self.terms):
+            if t:
+                groups.setdefault((_is_word_char(t[0]), _is_word_char(t[-1])), []).append(t)
+        parts = []
+        for (word_first, word_last), terms in groups.items():
+            before = f"(?<!{_WORD})" if word_first else f"(?<={_WORD})"
+            after = f"(?!{_WORD})" if word_last else f"(?={_WORD})"
+            parts.append(before + "(?:" + "|".join(re.escape(t) for t in terms) + ")" + after)
+        if not parts:
+            return "(?!)"
+        return "(?iu)(?:" + "|".join(parts) + ")"
 
     def matches(self, text: Column | str) -> Column:
         """True when the text holds any noise term as a whole word."""
