@@ -441,3 +441,46 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from vitrine.sources.store import require_columns as check
 
     return check(_listings(_tables(spark, data_dir)))
+
+
+# --- stored search pages -----------------------------------------------------
+
+def extract_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.sources.pages import extract_listing_cards as extract
+
+    return extract(_tables(spark, data_dir).search_pages)
+
+
+def next_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.sources.pages import next_page_urls as next_pages
+
+    return next_pages(_tables(spark, data_dir).search_pages)
+
+
+def crawl_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.sources.pages import crawl_page_stats as stats
+
+    t = _tables(spark, data_dir)
+    return stats(t.search_pages, t.crawl_files)
+
+
+def _snapshot(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    from vitrine.session import run_dir
+    from vitrine.sources import snapshots as S
+
+    t = _tables(spark, data_dir)
+    root = f"{run_dir(spark, label)}/raw"
+    S.write_raw_snapshot(S.crawl_cards(t.search_pages, t.crawl_files), root)
+    return S.read_raw_snapshot(spark, root)
+
+
+def write_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every crawl's cards as raw snapshots and read them back."""
+    return _snapshot(spark, data_dir, "write_raw_snapshot")
+
+
+def crawl_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages -> raw snapshots -> one raw batch -> curated listings."""
+    t = _tables(spark, data_dir)
+    lines = _snapshot(spark, data_dir, "crawl_to_curated")
+    return C.clean_listings(lines, _rules(t), _noise(t), FIXED_CONFIG)

@@ -115,38 +115,49 @@ def select_new_files(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
 def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw JSON-lines crawl files with an all-text schema.
 
-    No type is inferred (``3.500`` stays text). ``source_file`` is the file's
-    base name and ``line_no`` its record position in the file. Positions come
+    No type is inferred (``3.500`` stays text). Two layouts are accepted: a
+    folder of ``notebooks_*.jsonl`` files, where ``source_file`` is the base
+    name, and a snapshot folder written by Spark with one sub-folder
+    ``source_file=<name>`` of ordered part files per crawl.
+
+    ``line_no`` is the record's position in its crawl file. Positions come
     from the scan itself: inside one split, rows arrive in file order with
-    consecutive ids, so a line's number is the rows of earlier splits of its
-    file plus its offset in its split. Only the small per-split table is
+    consecutive ids, so a line's number is the rows of the earlier splits of
+    its file plus its offset in its split. Only the small per-split table is
     aggregated; the lines are never sorted.
     """
     reader = spark.read.schema(RAW_RECORD).option("mode", "FAILFAST").option("encoding", "UTF-8")
-    scanned = (
-        reader.json(paths)
-        .select(
-            *RAW_FIELDS,
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-        )
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    splits = scanned.groupBy("_path", "_block").agg(
+    loaded = reader.json(paths)
+    name = F.col("source_file") if "source_file" in loaded.columns else F.col("_metadata.file_name")
+    scanned = loaded.select(
+        *RAW_FIELDS,
+        name.alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    ).withColumn("_mid", F.monotonically_increasing_id())
+    splits = scanned.groupBy("source_file", "_path", "_block").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    splits = splits.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+    earlier = Window.partitionBy("source_file").orderBy("_path", "_block").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    return scanned.join(splits, ["_path", "_block"]).select(
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return scanned.join(splits.drop("_n"), ["source_file", "_path", "_block"]).select(
         "source_file",
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
         *RAW_FIELDS,
     )
+
+
+def list_raw_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The raw files of a landing folder, ``source_file`` per file.
+
+    Empty files are listed too, so that they can be registered as loaded.
+    """
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .select(F.col("path"), F.col("length"), F.col("modificationTime").alias("landed_at"))
+    )
+    return listing.select(
+        F.element_at(F.split("path", "/"), -1).alias("source_file"), "path", "length", "landed_at"
+    ).filter(F.col("source_file").endswith(RAW_SUFFIX))
