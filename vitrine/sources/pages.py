@@ -40,6 +40,8 @@ def spread(pages: DataFrame) -> DataFrame:
     off when the input has few large splits; with enough splits (the usual
     case at scale) the pages are parsed where they are read.
     """
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
