@@ -484,3 +484,11 @@ def crawl_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     lines = _snapshot(spark, data_dir, "crawl_to_curated")
     return C.clean_listings(lines, _rules(t), _noise(t), FIXED_CONFIG)
+
+
+def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard table over the stored listings, default filters."""
+    from vitrine.plans.report import market_report as report
+    from vitrine.plans.report import report_sections
+
+    return report_sections(report(_listings(_tables(spark, data_dir))))

@@ -8,7 +8,6 @@ exploded with their position, so the three outputs share one parse.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,21 +15,10 @@ from pyspark.sql import types as T
 from vitrine.config import PAGE_SIZE, RAW_FIELDS
 from vitrine.schema import RAW_RECORD
 
-PARSED = T.StructType([
+PARSED_FIELDS = [
     T.StructField("has_next", T.BooleanType()),
     T.StructField("cards", T.ArrayType(RAW_RECORD)),
-])
-
-
-@F.pandas_udf(PARSED)
-def _parse_html(html: pd.Series) -> pd.DataFrame:
-    from vitrine.sources.html_cards import parse_page
-
-    parsed = [parse_page(h if isinstance(h, str) else None) for h in html]
-    return pd.DataFrame({
-        "has_next": [p[0] for p in parsed],
-        "cards": [[tuple(c[f] for f in RAW_FIELDS) for c in p[1]] for p in parsed],
-    })
+]
 
 
 def spread(pages: DataFrame) -> DataFrame:
@@ -48,13 +36,28 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def _parse_batches(batches):
+    from vitrine.sources.html_cards import parse_page
+
+    for pdf in batches:
+        parsed = [parse_page(h if isinstance(h, str) else None) for h in pdf["html"]]
+        out = pdf.drop(columns=["html"])
+        out["has_next"] = [p[0] for p in parsed]
+        out["cards"] = [[tuple(c[f] for f in RAW_FIELDS) for c in p[1]] for p in parsed]
+        yield out
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``has_next`` and ``cards`` (empty for pages without html)."""
-    parsed = spread(pages).withColumn("_parsed", _parse_html(F.col("html")))
-    return parsed.withColumns({
-        "has_next": F.col("_parsed.has_next"),
-        "cards": F.col("_parsed.cards"),
-    }).drop("_parsed", "html")
+    """Pages with ``has_next`` and ``cards`` in place of ``html``.
+
+    Parsing runs in ``mapInPandas`` over Arrow batches. Being an operator of
+    its own, it also keeps Spark from moving filters on its results (such as
+    "has a next button") below the spreading shuffle, which would parse every
+    page a second time in the scan's few tasks.
+    """
+    kept = [f for f in pages.schema.fields if f.name != "html"]
+    schema = T.StructType(kept + PARSED_FIELDS)
+    return spread(pages).mapInPandas(_parse_batches, schema)
 
 
 def cards_of(parsed: DataFrame) -> DataFrame:
