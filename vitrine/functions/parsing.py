@@ -15,8 +15,8 @@ from vitrine.functions.util import as_col
 
 # Optional sign, ASCII digits, optionally a dot and more digits.
 _NUMBER_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Leading or trailing white space.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Leading or trailing white space (Unicode white space, not only ASCII).
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def strip_spaces(c: Column) -> Column:
