@@ -111,8 +111,26 @@ def test_snapshot_lines_follow_fetch_order(spark):
 
 
 def test_crawl_to_curated_equals_cleaning_of_the_snapshot(spark):
+    from vitrine.functions.rules import BrandRules, NoiseTerms
+    from vitrine.operators.cleaning import clean_listings
+
     d = data_dir("sf0.01")
     out = jobs.crawl_to_curated(spark, d)
     assert out.columns == list(CURATED_COLUMNS)
-    assert out.count() > 0
-    assert out.filter(F.col("brand").isNull() | ~F.col("new_money").between(1000, 10000)).count() == 0
+    pages = spark.read.parquet(os.path.join(d, "search_pages.parquet"))
+    crawls = spark.read.parquet(os.path.join(d, "crawl_files.parquet")).groupBy("crawl_id").agg(
+        F.min("crawled_at").alias("crawled_at"))
+    order = Window.partitionBy("source_file").orderBy("fetched_at", "page_id", "card_pos")
+    lines = (
+        jobs.extract_listing_cards(spark, d)
+        .join(pages.select("page_id", "crawl_id", "fetched_at"), "page_id")
+        .join(crawls, "crawl_id")
+        .withColumn("source_file", F.concat(F.lit("notebooks_"), F.date_format("crawled_at", "yyyyMMdd_HHmm"),
+                                            F.lit(".jsonl")))
+        .withColumn("line_no", F.row_number().over(order).cast("long"))
+    )
+    rules = BrandRules.from_table(spark.read.parquet(os.path.join(d, "brand_rules.parquet")))
+    noise = NoiseTerms.from_table(spark.read.parquet(os.path.join(d, "noise_terms.parquet")))
+    brute = clean_listings(lines, rules, noise, jobs.FIXED_CONFIG)
+    assert out.count() == brute.count() > 0
+    assert out.exceptAll(brute).count() == 0

@@ -89,3 +89,11 @@ def test_result_ignores_partitioning(spark, curated):
     shuffled = lines.repartition(7, F.rand(3))
     again = clean_listings(shuffled, config=CONFIG)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, curated.collect()))
+
+
+def test_title_column_and_missing_brand_column(spark, curated):
+    lines = golden_lines(spark).withColumnRenamed("name", "title").drop("brand")
+    out = clean_listings(lines, config=CONFIG)
+    urls = sorted(r._source for r in out.collect())
+    # without page brand tags the titles decide: row 8's title names Dell
+    assert urls == ["u11", "u12", "u13", "u14", "u2", "u3", "u4", "u8"]

@@ -73,9 +73,16 @@ def fill_rating(lines: DataFrame) -> DataFrame:
     )
 
 
+def name_titles(lines: DataFrame) -> DataFrame:
+    """Scrapers that call the title ``title`` feed the ``name`` column."""
+    if "name" not in lines.columns and "title" in lines.columns:
+        return lines.withColumnRenamed("title", "name")
+    return lines
+
+
 def standardize_lines(lines: DataFrame, rules: BrandRules | DataFrame | None = None) -> DataFrame:
     """Brand, prices and rating of raw lines, cleaned but not yet filtered."""
-    out = resolve_brand(lines, rules)
+    out = resolve_brand(name_titles(lines), rules)
     out = fill_current_price(parse_prices(out))
     return fill_rating(parse_ratings(heal_old_price(out)))
 
