@@ -492,3 +492,9 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from vitrine.plans.report import report_sections
 
     return report_sections(report(_listings(_tables(spark, data_dir))))
+
+
+def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer and load of the listings table: prices and change since the
+    offer's previous load."""
+    return A.offer_price_history(_listings(_tables(spark, data_dir)))

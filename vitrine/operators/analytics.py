@@ -290,3 +290,25 @@ def approx_price_quantiles_by_brand(
     return out.select(
         "brand", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p10", "p25", "p50", "p75", "p90"))]
     )
+
+
+def offer_price_history(listings: DataFrame) -> DataFrame:
+    """Each offer's price at every load, with the change since its previous load.
+
+    An offer is ``(brand, name, seller)``, NULLs equal. Rows are first
+    reduced to one per offer and load (partial aggregation before the
+    shuffle), so the window over an offer's loads holds at most one row per
+    load, however often the offer repeats within a load.
+    """
+    offer = ["brand", "name", "seller"]
+    per_load = listings.groupBy(*offer, "_datetime").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min("new_money").alias("min_price"),
+        F.max("new_money").alias("max_price"),
+    )
+    history = Window.partitionBy(*offer).orderBy("_datetime")
+    return per_load.select(
+        *offer, "_datetime", "listings", "min_price", "max_price",
+        F.lag("_datetime").over(history).alias("prev_datetime"),
+        F.lag("min_price").over(history).alias("prev_min_price"),
+    ).withColumn("price_change", F.col("min_price") - F.col("prev_min_price"))

@@ -276,3 +276,16 @@ SELECT brand, total_listings, 'R$ ' || format('{{:,.2f}}', avg_price) AS avg_pri
   format('{{:.1f}}', high_traction_share) || '%' AS high_traction_share
 FROM s
 """
+
+OFFER_PRICE_HISTORY_SQL = """
+WITH per_load AS (
+  SELECT brand, name, seller, _datetime, count(*) AS listings, min(new_money) AS min_price,
+    max(new_money) AS max_price
+  FROM curated_listings GROUP BY brand, name, seller, _datetime
+)
+SELECT brand, name, seller, _datetime, listings, min_price, max_price,
+  lag(_datetime) OVER w AS prev_datetime, lag(min_price) OVER w AS prev_min_price,
+  min_price - lag(min_price) OVER w AS price_change
+FROM per_load
+WINDOW w AS (PARTITION BY brand, name, seller ORDER BY _datetime)
+"""
