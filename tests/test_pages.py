@@ -137,3 +137,26 @@ def test_spark_jobs_over_pages(spark):
     files = spark.createDataFrame([("notebooks_x.jsonl", 7)], "source_file string, crawl_id long")
     stats = {r.crawl_id: tuple(r)[1:] for r in P.crawl_page_stats(pages, files).collect()}
     assert stats == {7: ("notebooks_x.jsonl", 3, 0, 1, 8, 2), 8: (None, 1, 1, 0, 0, 0)}
+
+
+def test_snapshot_leaves_out_unknown_crawls_and_numbers_lines(spark):
+    import datetime as dt
+    import tempfile
+
+    from vitrine.sources.snapshots import crawl_cards, read_raw_snapshot, write_raw_snapshot
+
+    html = page([card(style=0, **r) for r in ROWS[:3]])
+    t0 = dt.datetime(2024, 5, 1, 10, 30, 15)
+    pages = spark.createDataFrame(
+        [(2, 7, t0 + dt.timedelta(seconds=5), html), (1, 7, t0 + dt.timedelta(seconds=9), html),
+         (3, 9, t0, html)],
+        "page_id long, crawl_id long, fetched_at timestamp_ntz, html string")
+    files = spark.createDataFrame([("notebooks_20240501_1030.jsonl.tmp", 7, t0)],
+                                  "source_file string, crawl_id long, crawled_at timestamp_ntz")
+    root = tempfile.mkdtemp(prefix="snap-", dir=spark.conf.get("spark.checkpoint.dir"))
+    write_raw_snapshot(crawl_cards(pages, files), root + "/raw")
+    back = read_raw_snapshot(spark, root + "/raw").orderBy("line_no").collect()
+    assert {r.source_file for r in back} == {"notebooks_20240501_1030.jsonl"}
+    assert [r.line_no for r in back] == [1, 2, 3, 4, 5, 6]
+    assert [r.url for r in back] == [ROWS[i]["url"] for i in (0, 1, 2, 0, 1, 2)]
+    assert back[2].old_money == "2.499" and back[2].new_money is None and back[1].brand is None

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.config import CleaningConfig
-from vitrine.functions.rules import BrandRules, NoiseTerms
+from vitrine.functions.rules import BrandRules, NoiseTerms, noise_from, rules_from
 from vitrine.operators.cleaning import clean_listings
 from vitrine.operators.market import prepare_market
 from vitrine.schema import CURATED, CURATED_COLUMNS
@@ -123,8 +123,7 @@ def run_landing_stream(
     :func:`vitrine.sources.raw.read_raw_folder` over their paths. Run it on a
     schedule (or with another trigger) to keep the table current.
     """
-    rules = rules if isinstance(rules, BrandRules) else BrandRules.from_table(rules) if rules is not None else BrandRules()
-    noise = noise if isinstance(noise, NoiseTerms) else NoiseTerms.from_table(noise) if noise is not None else NoiseTerms()
+    rules, noise = rules_from(rules), noise_from(noise)
     store = stream.store
 
     def process(batch: DataFrame, batch_id: int) -> None:
