@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.config import DEMAND_LEVELS, HIGH_RATING, HIGH_TRACTION_MIN_SALES, PRICE_SEGMENTS
-from vitrine.functions import market as M
 
 HISTOGRAM_BINS = 30
 LEVEL_LABELS = tuple(lv[0] for lv in DEMAND_LEVELS)

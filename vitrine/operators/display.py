@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitrine.functions.formatting import format_count, format_decimal, format_money, format_percent
 
