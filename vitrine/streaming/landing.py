@@ -28,9 +28,9 @@ from vitrine.config import CleaningConfig
 from vitrine.functions.rules import BrandRules, NoiseTerms, noise_from, rules_from
 from vitrine.operators.cleaning import clean_listings
 from vitrine.operators.market import prepare_market
-from vitrine.schema import CURATED, CURATED_COLUMNS
+from vitrine.schema import CURATED, CURATED_COLUMNS, RAW_LINE
 from vitrine.sources import fs
-from vitrine.sources.raw import RAW_SUFFIX
+from vitrine.sources.raw import RAW_SUFFIX, read_raw_folder
 from vitrine.sources.store import ListingStore
 
 ARRIVAL = T.StructType([
@@ -170,3 +170,22 @@ def stream_kpis(spark: SparkSession, stream: LandingStream) -> DataFrame:
     else:
         parts = spark.read.schema(KPI_PARTS).parquet(f"{stream.kpi_parts}/batch=*")
     return kpis_from_parts(parts)
+
+
+def lines_from_folder(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """``lines_of`` for a landing folder of ``.jsonl`` files.
+
+    The names of one micro-batch's files (already listed by the stream's
+    arrival notices, and bounded by its trigger) are turned into paths, and
+    only those files are read.
+    """
+    root = folder.rstrip("/")
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        names = [r.source_file for r in files.select("source_file").distinct().collect()]
+        paths = [f"{root}/{n}" for n in names if fs.exists(spark, f"{root}/{n}")]
+        if not paths:
+            return spark.createDataFrame([], RAW_LINE)
+        return read_raw_folder(spark, paths)
+
+    return lines_of
