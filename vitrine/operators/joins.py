@@ -1,0 +1,38 @@
+"""Joins against a side that is usually small, with its size checked.
+
+File listings, manifests and new batches are small next to the lines they
+filter, but they grow with the data. A broadcast avoids shuffling the large
+side; it is chosen only after counting the small side, and beyond the bound
+the join is left to a regular shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a small side that are broadcast: a few million short keys (file
+# names, offer keys) stay within a few hundred megabytes per executor.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check runs one counting job over the small side only.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when its row count
+    is within ``max_rows``."""
+    return big.join(small_side(small, max_rows), on, how)

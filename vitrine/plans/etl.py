@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from vitrine.config import OFFER_KEY, CleaningConfig
 from vitrine.functions.rules import BrandRules, NoiseTerms
 from vitrine.operators.cleaning import clean_listings
+from vitrine.operators.joins import small_side
 from vitrine.operators.views import register_views
 from vitrine.sources.raw import raw_files, raw_lines, require_raw_files, select_new_files
 from vitrine.sources.store import ListingStore
@@ -34,15 +35,17 @@ class EtlResult:
 def merge_offers(stored: DataFrame, new: DataFrame, key=OFFER_KEY) -> DataFrame:
     """Stored rows whose offer key matches no new row, plus all new rows.
 
-    Keys compare NULL-safely and exactly. The anti join shuffles both sides
-    on the key; the new batch usually is far smaller and Spark may
-    broadcast it when its runtime size allows.
+    Keys compare NULL-safely and exactly. The new batch is usually far
+    smaller than the stored table: its keys are broadcast after a size check,
+    so the stored rows are not shuffled; a very large batch falls back to a
+    shuffle join.
     """
+    keys = small_side(new.select(*key))
     cond = None
     for k in key:
-        c = stored[k].eqNullSafe(new[k])
+        c = stored[k].eqNullSafe(keys[k])
         cond = c if cond is None else cond & c
-    kept = stored.join(new.select(*key), cond, "left_anti")
+    kept = stored.join(keys, cond, "left_anti")
     return kept.select(*CURATED_COLUMNS).unionByName(new.select(*CURATED_COLUMNS))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.config import PAGE_SIZE, RAW_FIELDS
+from vitrine.operators.joins import join_small
 from vitrine.schema import RAW_RECORD
 
 PARSED_FIELDS = [
@@ -111,6 +112,6 @@ def crawl_page_stats(pages: DataFrame, files: DataFrame) -> DataFrame:
         F.count_if(F.col("has_next")).alias("next_links"),
     )
     names = files.groupBy("crawl_id").agg(F.min("source_file").alias("source_file"))
-    return per_crawl.join(names, "crawl_id", "left").select(
+    return join_small(per_crawl, names, "crawl_id", "left").select(
         "crawl_id", "source_file", "pages", "failed", "empty", "cards", "next_links"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.config import RAW_FIELDS
+from vitrine.operators.joins import join_small
 from vitrine.operators.numbering import number_rows
 from vitrine.schema import RAW_LINE, RAW_RECORD
 
@@ -41,13 +42,15 @@ def require_raw_files(files: DataFrame) -> DataFrame:
 def raw_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The stored lines of the given files, fields as text, unchanged.
 
-    ``files`` is small (one row per file); Spark broadcasts it when its
-    runtime size allows and falls back to a shuffle join otherwise.
+    ``files`` has one row per file: it is broadcast after a size check, so
+    the lines are filtered where they are read (on a table partitioned by
+    file, dynamic partition pruning skips the other files), and a shuffle
+    join takes over only for a very long file list.
     """
     names = files.select("source_file").distinct()
     cols = [c for c in RAW_LINE.fieldNames() if c in lines.columns]
-    return lines.filter(F.col("source_file").endswith(RAW_SUFFIX)).join(
-        names, "source_file", "left_semi"
+    return join_small(
+        lines.filter(F.col("source_file").endswith(RAW_SUFFIX)), names, "source_file", "left_semi"
     ).select(*cols)
 
 
@@ -109,7 +112,7 @@ def select_new_files(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
     listed = raw_files(files)
     if manifest is None:
         return listed
-    return listed.join(manifest.select("source_file"), "source_file", "left_anti")
+    return join_small(listed, manifest.select("source_file").distinct(), "source_file", "left_anti")
 
 
 def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:

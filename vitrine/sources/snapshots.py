@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.config import RAW_FIELDS
+from vitrine.operators.joins import join_small
 from vitrine.sources.pages import parse_pages
 from vitrine.sources.raw import read_raw_folder
 
@@ -29,14 +30,14 @@ def crawl_cards(pages: DataFrame, crawl_files: DataFrame) -> DataFrame:
     """Cards of every page with the snapshot they belong to.
 
     Pages of crawls missing from ``crawl_files`` are left out. The crawl
-    table has one row per crawl file; Spark broadcasts it when small.
+    table has one row per crawl and is broadcast after a size check.
     """
     parsed = parse_pages(pages.select("page_id", "crawl_id", "fetched_at", "html"))
     cards = parsed.select(
         "page_id", "crawl_id", "fetched_at", F.posexplode_outer("cards").alias("_pos", "_card")
     ).filter(F.col("_pos").isNotNull())
     crawls = crawl_files.groupBy("crawl_id").agg(F.min("crawled_at").alias("crawled_at"))
-    return cards.join(crawls, "crawl_id").select(
+    return join_small(cards, crawls, "crawl_id").select(
         snapshot_name("crawled_at").alias("source_file"), "fetched_at", "page_id",
         (F.col("_pos") + 1).cast("int").alias("card_pos"),
         *[F.col(f"_card.{f}").alias(f) for f in RAW_FIELDS],
