@@ -134,3 +134,23 @@ def test_crawl_to_curated_equals_cleaning_of_the_snapshot(spark):
     brute = clean_listings(lines, rules, noise, jobs.FIXED_CONFIG)
     assert out.count() == brute.count() > 0
     assert out.exceptAll(brute).count() == 0
+
+
+def test_sort_positions_split_a_block_of_identical_rows(spark):
+    from vitrine.operators.numbering import positions_by_sort
+
+    # made-up rows: one value repeated 3000 times next to a few others
+    rows = [("same",)] * 3000 + [("a",), ("z",), (None,)]
+    df = spark.createDataFrame(rows, "name string").repartition(4)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the small test data in many partitions
+    try:
+        out = positions_by_sort(df, [F.col("name").asc_nulls_first()], "pos")
+        got = sorted((r.pos, r.name) for r in out.collect())
+        same_parts = out.filter(F.col("name") == "same").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(key, old)
+    assert [p for p, _ in got] == list(range(1, 3004))
+    assert [n for _, n in got][:2] == [None, "a"] and got[-1][1] == "z"
+    assert same_parts > 1

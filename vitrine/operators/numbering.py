@@ -58,8 +58,13 @@ def positions_by_sort(df: DataFrame, order: list, out_col: str = "pos") -> DataF
     index in its partition. The checkpoint goes to the session's checkpoint
     directory, which must be shared storage on a cluster.
     """
+    # Rows equal in every sort key may take their positions in any order; a
+    # row id as the last key lets the range partitioner split a block of
+    # such rows (say a third of the table) over several partitions.
     sorted_df = (
-        df.orderBy(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order, "_tie")
+        .drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -145,7 +145,8 @@ def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return scanned.join(splits.drop("_n"), ["source_file", "_path", "_block"]).select(
+    # One row per split: broadcast after a size check, so lines never shuffle.
+    return join_small(scanned, splits.drop("_n"), ["source_file", "_path", "_block"]).select(
         "source_file",
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
         *RAW_FIELDS,
