@@ -98,6 +98,7 @@ def test_missing_table_and_columns(spark):
 
 def test_json_copy_round_trips_exactly(spark):
     store = _store(spark)
+    # a made-up row with non-ASCII text, NULLs, a trailing space and awkward doubles
     data = [("Notebook ção", None, "Loja ", 4.7, None, 0.1 + 0.2, 1234.5678901234567, "u", "f.jsonl",
              RUN_TS.replace(microsecond=123456))]
     from vitrine.schema import CURATED
