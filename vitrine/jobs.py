@@ -498,3 +498,8 @@ def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer and load of the listings table: prices and change since the
     offer's previous load."""
     return A.offer_price_history(_listings(_tables(spark, data_dir)))
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand of the listings table: how its listings spread over sellers."""
+    return A.seller_concentration(_listings(_tables(spark, data_dir)))

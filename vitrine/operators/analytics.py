@@ -311,3 +311,47 @@ def offer_price_history(listings: DataFrame) -> DataFrame:
         F.lag("_datetime").over(history).alias("prev_datetime"),
         F.lag("min_price").over(history).alias("prev_min_price"),
     ).withColumn("price_change", F.col("min_price") - F.col("prev_min_price"))
+
+
+def seller_concentration(listings: DataFrame, top_n: int = 5) -> DataFrame:
+    """How concentrated each brand's listings are among its sellers.
+
+    Per brand (NULL brands and sellers left out): listings, sellers, the
+    largest seller and its share of the listings (%), the share of the
+    ``top_n`` largest sellers, and the Herfindahl-Hirschman index (sum of
+    squared percentage shares, 10000 for a single seller). Counts per
+    (brand, seller) are combined map-side; the index needs only sums of
+    squared counts, and the top sellers come from a per-brand window limited
+    to ``top_n`` rows before its shuffle.
+    """
+    per_seller = (
+        listings.filter(F.col("brand").isNotNull() & F.col("seller").isNotNull())
+        .groupBy("brand", "seller")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = per_seller.groupBy("brand").agg(
+        F.sum("n").alias("listings"),
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+    )
+    rank = F.row_number().over(Window.partitionBy("brand").orderBy(F.desc("n"), "seller"))
+    top = (
+        per_seller.withColumn("_rank", rank)
+        .filter(F.col("_rank") <= top_n)
+        .groupBy("brand")
+        .agg(
+            F.min_by("seller", "_rank").alias("top_seller"),
+            F.max("n").alias("_top1"),
+            F.sum("n").alias("_topn"),
+        )
+    )
+    share = 100.0 / F.col("listings")
+    return totals.join(top, "brand").select(
+        "brand",
+        F.col("listings").cast("long").alias("listings"),
+        F.col("sellers").cast("long").alias("sellers"),
+        "top_seller",
+        (F.col("_top1") * share).alias("top_seller_share"),
+        (F.col("_topn") * share).alias(f"top{top_n}_share"),
+        (F.col("_sq") * 10000.0 / (F.col("listings") * F.col("listings"))).alias("hhi"),
+    )

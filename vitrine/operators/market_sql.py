@@ -289,3 +289,19 @@ SELECT brand, name, seller, _datetime, listings, min_price, max_price,
 FROM per_load
 WINDOW w AS (PARTITION BY brand, name, seller ORDER BY _datetime)
 """
+
+SELLER_CONCENTRATION_SQL = """
+WITH per_seller AS (
+  SELECT brand, seller, count(*) AS n FROM curated_listings
+  WHERE brand IS NOT NULL AND seller IS NOT NULL GROUP BY brand, seller
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY brand ORDER BY n DESC, seller) AS rk FROM per_seller
+)
+SELECT brand, sum(n) AS listings, count(*) AS sellers,
+  min(seller) FILTER (WHERE rk = 1) AS top_seller,
+  100.0 * sum(n) FILTER (WHERE rk = 1) / sum(n) AS top_seller_share,
+  100.0 * sum(n) FILTER (WHERE rk <= 5) / sum(n) AS top5_share,
+  sum(n * n) * 10000.0 / (sum(n) * sum(n)) AS hhi
+FROM ranked GROUP BY brand
+"""
