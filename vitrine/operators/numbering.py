@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import join_small
+from vitrine.session import work_dir
 
 DEFAULT_BUCKET_SIZE = 1 << 20
 
@@ -58,6 +59,7 @@ def positions_by_sort(df: DataFrame, order: list, out_col: str = "pos") -> DataF
     index in its partition. The checkpoint goes to the session's checkpoint
     directory, which must be shared storage on a cluster.
     """
+    work_dir(df.sparkSession)
     # Rows equal in every sort key may take their positions in any order; a
     # row id as the last key lets the range partitioner split a block of
     # such rows (say a third of the table) over several partitions.
