@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The check runs one counting job over the small side only.
+    The check runs one counting job over the small side only. With
+    ``materialize`` the side is first checkpointed to the session's
+    checkpoint folder, for a side that is costly to compute (an aggregate
+    over the large data), so that the count and the join read it once.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -32,7 +37,8 @@ def join_small(
     on: str | list[str] | Column,
     how: str = "inner",
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when its row count
     is within ``max_rows``."""
-    return big.join(small_side(small, max_rows), on, how)
+    return big.join(small_side(small, max_rows, materialize), on, how)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import join_small
 from vitrine.session import work_dir
 
 DEFAULT_BUCKET_SIZE = 1 << 20
@@ -43,8 +42,11 @@ def number_rows(
         ),
     ).select(group_col, "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     inner = F.row_number().over(Window.partitionBy(group_col, "_bucket").orderBy(seq_col))
+    # The window already hash-partitions the rows on the join keys, so this
+    # join moves only the small offsets table, never the rows.
     return (
-        join_small(tagged.withColumn("_rank", inner), offsets, [group_col, "_bucket"], "left")
+        tagged.withColumn("_rank", inner)
+        .join(offsets, [group_col, "_bucket"], "left")
         .withColumn(out_col, (F.col("_offset") + F.col("_rank")).cast("long"))
         .drop("_bucket", "_rank", "_offset")
     )

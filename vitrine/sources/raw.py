@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.config import RAW_FIELDS
 from vitrine.operators.joins import join_small
 from vitrine.operators.numbering import number_rows
+from vitrine.session import work_dir
 from vitrine.schema import RAW_LINE, RAW_RECORD
 
 RAW_SUFFIX = ".jsonl"
@@ -145,8 +146,11 @@ def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per split: broadcast after a size check, so lines never shuffle.
-    return join_small(scanned, splits.drop("_n"), ["source_file", "_path", "_block"]).select(
+    # One row per split: written once to the checkpoint folder, then
+    # broadcast after a size check, so the lines never shuffle.
+    work_dir(spark)
+    offsets = splits.drop("_n")
+    return join_small(scanned, offsets, ["source_file", "_path", "_block"], materialize=True).select(
         "source_file",
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
         *RAW_FIELDS,
