@@ -503,3 +503,8 @@ def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand of the listings table: how its listings spread over sellers."""
     return A.seller_concentration(_listings(_tables(spark, data_dir)))
+
+
+def offer_churn_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of consecutive loads: offers that appear, disappear or stay."""
+    return A.offer_churn_between_loads(_listings(_tables(spark, data_dir)))

@@ -355,3 +355,49 @@ def seller_concentration(listings: DataFrame, top_n: int = 5) -> DataFrame:
         (F.col("_topn") * share).alias(f"top{top_n}_share"),
         (F.col("_sq") * 10000.0 / (F.col("listings") * F.col("listings"))).alias("hhi"),
     )
+
+
+def offer_churn_between_loads(listings: DataFrame) -> DataFrame:
+    """Offers that appear, disappear or stay between consecutive loads.
+
+    An offer is ``(brand, name, seller)``, NULLs equal; a load is one
+    ``_datetime``. Each offer is reduced to the loads it appears in (partial
+    aggregation first), the loads are numbered in time order (one row per
+    load, broadcast after a size check), and a window over each offer's own
+    loads finds its previous and next load. Pairs of consecutive loads are
+    then counted: ``stayed`` (in both), ``appeared`` (only in the later),
+    ``disappeared`` (only in the earlier).
+    """
+    from vitrine.operators.joins import join_small
+
+    offer = ["brand", "name", "seller"]
+    seen = listings.select(*offer, "_datetime").distinct()
+    loads = listings.select("_datetime").distinct()
+    numbered = loads.withColumn("_k", F.row_number().over(Window.orderBy("_datetime")))
+    per_offer = join_small(seen, numbered, "_datetime")
+    own = Window.partitionBy(*offer).orderBy("_k")
+    marked = per_offer.select(
+        "_k", F.lag("_k").over(own).alias("_prev"), F.lead("_k").over(own).alias("_next"),
+    )
+    k = F.col("_k")
+    pairs = numbered.select(
+        F.col("_datetime").alias("from_load"),
+        F.lead("_datetime").over(Window.orderBy("_k")).alias("to_load"),
+        k,
+    ).filter(F.col("to_load").isNotNull())
+    counts = marked.groupBy("_k").agg(
+        F.count_if(F.col("_next") == k + 1).alias("stayed"),
+        F.count_if(F.col("_next").isNull() | (F.col("_next") != k + 1)).alias("_gone"),
+        F.count_if(F.col("_prev").isNull() | (F.col("_prev") != k - 1)).alias("_new"),
+    )
+    arrivals = counts.select((F.col("_k") - 1).alias("_k"), F.col("_new").alias("appeared"))
+    return (
+        pairs.join(counts.select("_k", "stayed", F.col("_gone").alias("disappeared")), "_k", "left")
+        .join(arrivals, "_k", "left")
+        .select(
+            "from_load", "to_load",
+            F.coalesce("appeared", F.lit(0)).cast("long").alias("appeared"),
+            F.coalesce("disappeared", F.lit(0)).cast("long").alias("disappeared"),
+            F.coalesce("stayed", F.lit(0)).cast("long").alias("stayed"),
+        )
+    )

@@ -305,3 +305,29 @@ SELECT brand, sum(n) AS listings, count(*) AS sellers,
   sum(n * n) * 10000.0 / (sum(n) * sum(n)) AS hhi
 FROM ranked GROUP BY brand
 """
+
+OFFER_CHURN_BETWEEN_LOADS_SQL = """
+WITH loads AS (
+  SELECT _datetime, row_number() OVER (ORDER BY _datetime) AS k
+  FROM (SELECT DISTINCT _datetime FROM curated_listings)
+),
+seen AS (
+  SELECT DISTINCT c.brand, c.name, c.seller, l.k
+  FROM curated_listings c JOIN loads l ON c._datetime = l._datetime
+),
+pairs AS (
+  SELECT a._datetime AS from_load, b._datetime AS to_load, a.k
+  FROM loads a JOIN loads b ON b.k = a.k + 1
+)
+SELECT p.from_load, p.to_load,
+  (SELECT count(*) FROM seen s WHERE s.k = p.k + 1 AND NOT EXISTS (
+     SELECT 1 FROM seen t WHERE t.k = p.k AND t.brand IS NOT DISTINCT FROM s.brand
+       AND t.name IS NOT DISTINCT FROM s.name AND t.seller IS NOT DISTINCT FROM s.seller)) AS appeared,
+  (SELECT count(*) FROM seen s WHERE s.k = p.k AND NOT EXISTS (
+     SELECT 1 FROM seen t WHERE t.k = p.k + 1 AND t.brand IS NOT DISTINCT FROM s.brand
+       AND t.name IS NOT DISTINCT FROM s.name AND t.seller IS NOT DISTINCT FROM s.seller)) AS disappeared,
+  (SELECT count(*) FROM seen s WHERE s.k = p.k AND EXISTS (
+     SELECT 1 FROM seen t WHERE t.k = p.k + 1 AND t.brand IS NOT DISTINCT FROM s.brand
+       AND t.name IS NOT DISTINCT FROM s.name AND t.seller IS NOT DISTINCT FROM s.seller)) AS stayed
+FROM pairs p
+"""
