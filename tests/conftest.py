@@ -58,5 +58,4 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        data_dir("odd")) else data_dir("odd")
+    return data_dir("odd")
