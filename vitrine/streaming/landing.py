@@ -133,9 +133,9 @@ def run_landing_stream(
         if not fs.exists(spark, f"{kpi_path}/_SUCCESS"):
             done = store.read_manifest()
             new = names.join(done, "source_file", "left_anti")
-            # A replay finds its files registered already; its rows are
-            # then rebuilt from the names alone, so the output is the same.
-            if fs.exists(spark, f"{out_path}/names"):
+            # A replay may find its files registered already; it rebuilds
+            # its rows from the names fixed by the first attempt instead.
+            if fs.exists(spark, f"{out_path}/names/_SUCCESS"):
                 new = spark.read.parquet(f"{out_path}/names")
             else:
                 new.write.mode("overwrite").parquet(f"{out_path}/names")
