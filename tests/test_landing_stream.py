@@ -63,3 +63,45 @@ def test_stream_loads_each_file_once_per_day(spark):
                           "notebooks_20240101_1000.jsonl", "notebooks_20240102_0900.jsonl"]
     kpis = L.stream_kpis(spark, stream).first()
     assert kpis.total_listings == 8
+
+
+def test_replayed_batch_writes_its_rows_once(spark):
+    base = tempfile.mkdtemp(prefix="replay-", dir=spark.conf.get("spark.checkpoint.dir"))
+    raw = f"{base}/raw"
+    os.makedirs(raw)
+    _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)
+    stream = L.landing_stream(spark, f"{base}/arrivals", base, ListingStore(spark, f"{base}/store"))
+    process = L.batch_processor(spark, stream, L.lines_from_folder(spark, raw), config=CleaningConfig(run_ts=RUN_TS))
+    batch = spark.createDataFrame(
+        [("notebooks_20240101_0900.jsonl", 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), 10)], L.ARRIVAL)
+    process(batch, 0)
+    process(batch, 0)  # the same batch again, as after a failure
+    assert sorted(r._source for r in L.stream_output(spark, stream).collect()) == ["u1", "u2", "u3", "u4"]
+    assert L.stream_kpis(spark, stream).first().total_listings == 4
+
+
+def test_batch_failing_midway_is_completed_by_its_replay(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="crash-", dir=spark.conf.get("spark.checkpoint.dir"))
+    raw = f"{base}/raw"
+    os.makedirs(raw)
+    _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)
+    store = ListingStore(spark, f"{base}/store")
+    stream = L.landing_stream(spark, f"{base}/arrivals", base, store)
+    process = L.batch_processor(spark, stream, L.lines_from_folder(spark, raw), config=CleaningConfig(run_ts=RUN_TS))
+    batch = spark.createDataFrame(
+        [("notebooks_20240101_0900.jsonl", 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), 10)], L.ARRIVAL)
+    real = L.batch_kpi_parts
+
+    def fail(*args):
+        raise OSError("executor lost")
+
+    monkeypatch.setattr(L, "batch_kpi_parts", fail)
+    try:
+        process(batch, 3)
+    except OSError:
+        pass
+    assert store.read_manifest().count() == 0
+    monkeypatch.setattr(L, "batch_kpi_parts", real)
+    process(batch, 3)
+    assert sorted(r._source for r in L.stream_output(spark, stream).collect()) == ["u1", "u2", "u3", "u4"]
+    assert [r.source_file for r in store.read_manifest().collect()] == ["notebooks_20240101_0900.jsonl"]

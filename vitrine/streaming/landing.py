@@ -107,21 +107,19 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:010d}"
 
 
-def run_landing_stream(
+def batch_processor(
     spark: SparkSession,
     stream: LandingStream,
     lines_of: Callable[[DataFrame], DataFrame],
     rules: BrandRules | DataFrame | None = None,
     noise: NoiseTerms | DataFrame | None = None,
     config: CleaningConfig | None = None,
-    arrival_schema: T.StructType = ARRIVAL,
-) -> None:
-    """Process every arrival notice not processed yet, then stop.
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of the stream.
 
-    ``lines_of(files)`` returns the raw lines ``(source_file, line_no,
-    fields)`` of the files named in ``files``; for a landing folder this is
-    :func:`vitrine.sources.raw.read_raw_folder` over their paths. Run it on a
-    schedule (or with another trigger) to keep the table current.
+    Running it again for the same batch id (as Spark does after a failure)
+    leaves the same output: rows and sums are written under the batch id,
+    and the batch's file names are fixed by its first attempt.
     """
     rules, noise = rules_from(rules), noise_from(noise)
     store = stream.store
@@ -131,21 +129,38 @@ def run_landing_stream(
         kpi_path = _batch_path(stream.kpi_parts, batch_id)
         names = batch.filter(F.col("source_file").endswith(RAW_SUFFIX)).select("source_file").distinct()
         if not fs.exists(spark, f"{kpi_path}/_SUCCESS"):
-            done = store.read_manifest()
-            new = names.join(done, "source_file", "left_anti")
             # A replay may find its files registered already; it rebuilds
             # its rows from the names fixed by the first attempt instead.
-            if fs.exists(spark, f"{out_path}/names/_SUCCESS"):
-                new = spark.read.parquet(f"{out_path}/names")
-            else:
+            if not fs.exists(spark, f"{out_path}/names/_SUCCESS"):
+                new = names.join(store.read_manifest(), "source_file", "left_anti")
                 new.write.mode("overwrite").parquet(f"{out_path}/names")
-                new = spark.read.parquet(f"{out_path}/names")
+            new = spark.read.parquet(f"{out_path}/names")
             curated = clean_listings(lines_of(new), rules, noise, config)
             curated.write.mode("overwrite").parquet(f"{out_path}/rows")
             written = spark.read.parquet(f"{out_path}/rows")
             batch_kpi_parts(written, batch_id).write.mode("overwrite").parquet(kpi_path)
         store.register(spark.read.parquet(f"{out_path}/names"))
 
+    return process
+
+
+def run_landing_stream(
+    spark: SparkSession,
+    stream: LandingStream,
+    lines_of: Callable[[DataFrame], DataFrame],
+    rules: BrandRules | DataFrame | None = None,
+    noise: NoiseTerms | DataFrame | None = None,
+    config: CleaningConfig | None = None,
+    arrival_schema: T.StructType = ARRIVAL,
+) -> None:
+    """Process every arrival notice not processed yet, then stop.
+
+    ``lines_of(files)`` returns the raw lines ``(source_file, line_no,
+    fields)`` of the files named in ``files``; for a landing folder this is
+    :func:`lines_from_folder`. Run it on a schedule (or with another trigger)
+    to keep the table current.
+    """
+    process = batch_processor(spark, stream, lines_of, rules, noise, config)
     arrivals = spark.readStream.schema(arrival_schema).option("maxFileAge", "3650d").parquet(stream.arrivals)
     query = (
         arrivals.writeStream.foreachBatch(process)
