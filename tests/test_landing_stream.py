@@ -105,3 +105,20 @@ def test_batch_failing_midway_is_completed_by_its_replay(spark, monkeypatch):
     process(batch, 3)
     assert sorted(r._source for r in L.stream_output(spark, stream).collect()) == ["u1", "u2", "u3", "u4"]
     assert [r.source_file for r in store.read_manifest().collect()] == ["notebooks_20240101_0900.jsonl"]
+
+
+def test_backlog_split_into_batches(spark):
+    base = tempfile.mkdtemp(prefix="backlog-", dir=spark.conf.get("spark.checkpoint.dir"))
+    raw, arrivals = f"{base}/raw", f"{base}/arrivals"
+    os.makedirs(raw)
+    _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)
+    _write(raw, "notebooks_20240102_0900.jsonl", ROWS[10:], 11)
+    _arrive(spark, arrivals, ["notebooks_20240101_0900.jsonl"], 1)
+    _arrive(spark, arrivals, ["notebooks_20240102_0900.jsonl"], 2)
+    stream = L.landing_stream(spark, arrivals, base, ListingStore(spark, f"{base}/store"))
+    L.run_landing_stream(spark, stream, L.lines_from_folder(spark, raw), config=CleaningConfig(run_ts=RUN_TS),
+                         max_arrival_files_per_batch=1)
+    # two batches, so row 1 is not deduplicated against row 11
+    urls = sorted(r._source for r in L.stream_output(spark, stream).collect())
+    assert urls == ["u1", "u11", "u12", "u13", "u14", "u2", "u3", "u4"]
+    assert len(os.listdir(f"{base}/curated")) == 2

@@ -152,16 +152,22 @@ def run_landing_stream(
     noise: NoiseTerms | DataFrame | None = None,
     config: CleaningConfig | None = None,
     arrival_schema: T.StructType = ARRIVAL,
+    max_arrival_files_per_batch: int | None = None,
 ) -> None:
     """Process every arrival notice not processed yet, then stop.
 
     ``lines_of(files)`` returns the raw lines ``(source_file, line_no,
     fields)`` of the files named in ``files``; for a landing folder this is
     :func:`lines_from_folder`. Run it on a schedule (or with another trigger)
-    to keep the table current.
+    to keep the table current. ``max_arrival_files_per_batch`` splits a long
+    backlog of arrival files into several micro-batches, which bounds the
+    file list each batch reads.
     """
     process = batch_processor(spark, stream, lines_of, rules, noise, config)
-    arrivals = spark.readStream.schema(arrival_schema).option("maxFileAge", "3650d").parquet(stream.arrivals)
+    reader = spark.readStream.schema(arrival_schema).option("maxFileAge", "3650d")
+    if max_arrival_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_arrival_files_per_batch))
+    arrivals = reader.parquet(stream.arrivals)
     query = (
         arrivals.writeStream.foreachBatch(process)
         .option("checkpointLocation", stream.checkpoint)
