@@ -40,12 +40,20 @@ LINKS = (("a", "poly-component__title"), ("a", "ui-search-link"))
 
 
 class Element:
-    __slots__ = ("tag", "classes", "attrs", "children", "parent")
+    """One element: its tag, class tokens, link target, children and parent."""
 
-    def __init__(self, tag: str, attrs: dict, parent: Element | None):
+    __slots__ = ("tag", "classes", "href", "children", "parent")
+
+    def __init__(self, tag: str, attrs: list, parent: Element | None):
         self.tag = tag
-        self.attrs = attrs
-        self.classes = frozenset((attrs.get("class") or "").split())
+        cls = href = None
+        for key, value in attrs:
+            if key == "class" and cls is None:
+                cls = value
+            elif key == "href" and href is None:
+                href = value if value is not None else ""
+        self.classes = frozenset(cls.split()) if cls else frozenset()
+        self.href = href
         self.children: list = []
         self.parent = parent
 
@@ -73,17 +81,17 @@ class Element:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
+        self.root = Element("#document", [], None)
         self.stack = [self.root]
 
     def handle_starttag(self, tag, attrs):
-        node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        node = Element(tag, attrs, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        node = Element(tag, attrs, self.stack[-1])
         self.stack[-1].children.append(node)
 
     def handle_endtag(self, tag):
@@ -159,7 +167,7 @@ def _url(nodes: list[Element]) -> str | None:
     for tag, cls in LINKS:
         for node in nodes:
             if node.matches(tag, cls):
-                href = node.attrs.get("href")
+                href = node.href
                 if href:
                     return href
                 break
