@@ -1,7 +1,10 @@
 """DuckDB statements of what the cleaning queries return.
 
 Written from the rules, independently of the Spark code, over the tables
-registered under their own names; tests compare both.
+registered under their own names; tests compare both. The whole-word test
+runs its regex only where the lower-cased title contains the term, which
+every case-insensitive match implies; this keeps DuckDB from compiling a
+pattern for every title and term.
 """
 
 # Shape of a plain number after the money or rating rewrite.
@@ -55,10 +58,11 @@ dedup AS (
 flagged AS (
   SELECT dedup.*,
     name IS NOT NULL AND NOT EXISTS (
-      SELECT 1 FROM noise_terms t WHERE contains(lower(dedup.name), rtrim(t.term)) AND regexp_matches(dedup.name,
+      SELECT 1 FROM noise_terms t WHERE CASE WHEN contains(lower(dedup.name), rtrim(t.term)) THEN regexp_matches(dedup.name,
         (CASE WHEN regexp_matches(t.term, '^[\pL\pN_]') THEN '(^|[^\pL\pN_])' ELSE '[\pL\pN_]' END)
         || t.term ||
         (CASE WHEN regexp_matches(t.term, '[\pL\pN_]$') THEN '($|[^\pL\pN_])' ELSE '[\pL\pN_]' END), 'i')
+        ELSE false END
     ) AS ok_noise,
     coalesce(new_money BETWEEN 1000 AND 10000, false) AS ok_price,
     brand IS NOT NULL AS ok_brand
@@ -173,10 +177,11 @@ KEEP_KNOWN_BRANDS_SQL = f"SELECT * FROM ({RESOLVE_BRAND_SQL}) WHERE brand IS NOT
 DROP_ACCESSORIES_SQL = r"""
 SELECT l.source_file, l.line_no, l.name FROM raw_listings l
 WHERE l.name IS NOT NULL AND NOT EXISTS (
-  SELECT 1 FROM noise_terms t WHERE contains(lower(l.name), rtrim(t.term)) AND regexp_matches(l.name,
+  SELECT 1 FROM noise_terms t WHERE CASE WHEN contains(lower(l.name), rtrim(t.term)) THEN regexp_matches(l.name,
     (CASE WHEN regexp_matches(t.term, '^[\pL\pN_]') THEN '(^|[^\pL\pN_])' ELSE '[\pL\pN_]' END)
     || t.term ||
-    (CASE WHEN regexp_matches(t.term, '[\pL\pN_]$') THEN '($|[^\pL\pN_])' ELSE '[\pL\pN_]' END), 'i'))
+    (CASE WHEN regexp_matches(t.term, '[\pL\pN_]$') THEN '($|[^\pL\pN_])' ELSE '[\pL\pN_]' END), 'i')
+    ELSE false END)
 """
 
 ADD_METADATA_SQL = """
