@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 from vitrine import jobs
 from vitrine.expected_sql import expected_sql
 
@@ -21,9 +22,7 @@ def _job(name):
 
 @pytest.mark.parametrize("name", sorted(_SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_sql(spark, name, folder, request):
-    from tests.conftest import data_dir
-
+def test_query_matches_sql(spark, name, folder):
     d = data_dir(folder)
     tol = 0.0100001 if name in _ROUNDED else 1e-9
     assert_same_rows(_job(name)(spark, d), d, _SQL[name], tol)
