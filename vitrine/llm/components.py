@@ -1,0 +1,31 @@
+"""Connected components of a large graph by repeated star joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitrine.session import work_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) of all linked nodes.
+
+    ``links`` has the columns ``a`` and ``b``. Every round ties the larger
+    neighbours of each node to its smallest neighbour, then the smaller ones,
+    until each component is a star around its smallest node. Edges stay in
+    Spark; each round is checkpointed to the shared folder.
+    """
+    work_dir(links.sparkSession)
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
+    state = None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != state:
+        state = now
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        edges = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+        rest = edges.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = smallest.withColumnRenamed("m", "v").unionByName(rest).distinct().checkpoint()
+    nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
