@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, language_id, packing, quality, token_files, toxicity
+from vitrine.llm.embedding_dedup import embedding_components
 from vitrine.llm.features import fold
+from vitrine.llm.lm_scoring import score_texts
 from vitrine.llm.ngram_join import jaccard_components
 from vitrine.llm.tokens import default_tokenizer
 from vitrine.session import run_dir
@@ -74,3 +76,15 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by the similarity of their four-word shingles (85 % or more)."""
     return jaccard_components(TableFolder(spark, data_dir).documents, size=4, percent=85)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of equal label grouped by cosine (0.93 or more)."""
+    return embedding_components(TableFolder(spark, data_dir).embeddings)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents under a model of nine tenths of them."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0"
+    scores = score_texts(TableFolder(spark, data_dir).documents, learns=f"not ({held_out})")
+    return scores.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

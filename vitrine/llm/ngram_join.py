@@ -184,7 +184,10 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     sets = stored(texts.mapInArrow(shingle, "set_id long, shingles binary"), "shingle-sets")
 
     # Groups: every set against the leaders of its keys.
-    leaders = keys.groupBy("token").agg(*[F.min_by(F.struct("set_id", "n"), F.xxhash64(F.lit(k), "set_id")).alias(f"l{k}") for k in range(LEADERS)])
+    # The set with the largest share of common keys is the most central one of its near copies.
+    shares = keys.groupBy("set_id").agg((-F.count("*") / F.max("n")).alias("share"))
+    orders = [F.struct("share", "set_id"), *[F.xxhash64(F.lit(k), "set_id") for k in range(1, LEADERS)]]
+    leaders = keys.join(shares, "set_id").groupBy("token").agg(*[F.min_by(F.struct("set_id", "n"), order).alias(f"l{k}") for k, order in enumerate(orders)])
     led = keys.join(leaders, "token").select("set_id", "n", F.explode(F.array(*[f"l{k}" for k in range(LEADERS)])).alias("leader"))
     tried = stored(
         led.where("set_id <> leader.set_id").where(_possible("n", "leader.n", percent))
