@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.batches import slices, text_bytes
 from vitrine.llm.components import connected_components
+from vitrine.llm.counters import add_segments, segments
 from vitrine.llm.shingles import running_shingles
 from vitrine.session import run_dir
 
 #: Counters that rank shingles by frequency; several shingles can share one.
 COUNTERS = 1 << 21
-SEGMENT = 1 << 16
 LEADERS = 3
 
 
@@ -64,26 +64,13 @@ def profile_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
             ], names=names)
         if counts.any():
-            parts = [c.astype("<i8").tobytes() for c in counts.reshape(-1, SEGMENT)]
-            n = len(parts)
-            yield pa.record_batch([pa.nulls(n, pa.int64())] * 3 + [pa.array(range(n), pa.int32()), pa.array(parts, pa.binary())], names=names)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for segment, part in zip(batch.column("segment").to_pylist(), batch.column("counts")):
-                sums[segment] = sums.get(segment, 0) + np.frombuffer(part.as_py(), "<i8")
-        if sums:
-            yield pa.record_batch([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["segment", "counts"])
+            numbers, parts = segments(counts)
+            yield pa.record_batch([pa.nulls(len(parts), pa.int64())] * 3 + [numbers, parts], names=names)
 
     path = run_dir(spark, "shingle-profiles")
     docs.mapInArrow(profile, "doc_id long, n_shingles long, set_id long, segment int, counts binary").write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
-    segments = rows.where("segment is not null").select("segment", "counts").repartition("segment")
-    frequency = np.zeros(COUNTERS, dtype=np.int64)
-    # The table of counters has a fixed size, whatever the documents.
-    for row in segments.mapInArrow(add_up, "segment int, counts binary").collect():
-        frequency[row.segment * SEGMENT : (row.segment + 1) * SEGMENT] = np.frombuffer(row.counts, "<i8")
+    frequency = add_segments(rows.where("segment is not null"), COUNTERS)
     return rows.where("segment is null").select("doc_id", "n_shingles", "set_id"), frequency
 
 
