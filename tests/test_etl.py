@@ -16,7 +16,7 @@ CONFIG = CleaningConfig(run_ts=RUN_TS)
 
 
 def _store(spark):
-    return ListingStore(spark, tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir")))
+    return ListingStore(spark, tempfile.mkdtemp(prefix="store-"))
 
 
 def _urls(store):

@@ -1,4 +1,4 @@
-"""Scalar rules on fixed vectors: the classic cases plus boundaries."""
+"""Scalar rules on fixed vectors, derived from each rule and its boundaries."""
 
 from __future__ import annotations
 
@@ -16,9 +16,9 @@ def _eval(spark, values, expr, dtype="string"):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("value"))).collect()]
 
 
-def test_price_classic_cases(spark):
-    got = _eval(spark, ["1.234,56", "2500", None, "abc", "3.500,00", "2.999,99"], parse_brl_price)
-    assert got == [pytest.approx(1234.56), 2500.0, None, None, 3500.0, pytest.approx(2999.99)]
+def test_thousands_and_decimal_marks(spark):
+    got = _eval(spark, ["12.345.678,9", "7", None, "5,5,5", "0,07", "1.0.0"], parse_brl_price)
+    assert got == [pytest.approx(12345678.9), 7.0, None, None, pytest.approx(0.07), 100.0]
 
 
 def test_price_boundaries(spark):
@@ -33,10 +33,7 @@ def test_rating_cases(spark):
 
 
 @pytest.mark.parametrize("title, brand", [
-    ("Dell Inspiron 15", "Dell"), ("HP Pavilion 14 i5", "HP"), ("LG Gram 17", "LG"), ("MSI GF63", "MSI"),
-    ("Samsung Galaxy Book 4", "Samsung"), ("MacBook Pro 14", "Apple"), ("Lenovo Legion 5", "Lenovo"),
-    ("ASUS ROG Strix G15", "Asus"), ("Notebook Generic Brand X", None), (None, None), ("", None),
-    ("Dell XPS 13", "Dell"), ("MacBook Air", "Apple"), ("Unknown Model", None),
+    ("", None), (None, None), ("Computador sem marca", None), ("ultrafino lg prateado", "LG"), ("DELL usado", "Dell"),
     ("Dell Programador", "Asus"), ("HP ou Dell", "Dell"), ("Ideapad 3", None), ("CONCÓRDIA C5", "Concórdia"),
 ])
 def test_brand_by_rule_order(spark, title, brand):

@@ -30,7 +30,7 @@ def _arrive(spark, folder, names, day):
 
 
 def test_stream_loads_each_file_once_per_day(spark):
-    base = tempfile.mkdtemp(prefix="landing-", dir=spark.conf.get("spark.checkpoint.dir"))
+    base = tempfile.mkdtemp(prefix="landing-")
     raw, arrivals = f"{base}/raw", f"{base}/arrivals"
     os.makedirs(raw)
     store = ListingStore(spark, f"{base}/store")
@@ -66,7 +66,7 @@ def test_stream_loads_each_file_once_per_day(spark):
 
 
 def test_replayed_batch_writes_its_rows_once(spark):
-    base = tempfile.mkdtemp(prefix="replay-", dir=spark.conf.get("spark.checkpoint.dir"))
+    base = tempfile.mkdtemp(prefix="replay-")
     raw = f"{base}/raw"
     os.makedirs(raw)
     _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)
@@ -81,7 +81,7 @@ def test_replayed_batch_writes_its_rows_once(spark):
 
 
 def test_batch_failing_midway_is_completed_by_its_replay(spark, monkeypatch):
-    base = tempfile.mkdtemp(prefix="crash-", dir=spark.conf.get("spark.checkpoint.dir"))
+    base = tempfile.mkdtemp(prefix="crash-")
     raw = f"{base}/raw"
     os.makedirs(raw)
     _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)
@@ -108,7 +108,7 @@ def test_batch_failing_midway_is_completed_by_its_replay(spark, monkeypatch):
 
 
 def test_backlog_split_into_batches(spark):
-    base = tempfile.mkdtemp(prefix="backlog-", dir=spark.conf.get("spark.checkpoint.dir"))
+    base = tempfile.mkdtemp(prefix="backlog-")
     raw, arrivals = f"{base}/raw", f"{base}/arrivals"
     os.makedirs(raw)
     _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)

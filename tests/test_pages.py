@@ -153,7 +153,7 @@ def test_snapshot_leaves_out_unknown_crawls_and_numbers_lines(spark):
         "page_id long, crawl_id long, fetched_at timestamp_ntz, html string")
     files = spark.createDataFrame([("notebooks_20240501_1030.jsonl.tmp", 7, t0)],
                                   "source_file string, crawl_id long, crawled_at timestamp_ntz")
-    root = tempfile.mkdtemp(prefix="snap-", dir=spark.conf.get("spark.checkpoint.dir"))
+    root = tempfile.mkdtemp(prefix="snap-")
     write_raw_snapshot(crawl_cards(pages, files), root + "/raw")
     back = read_raw_snapshot(spark, root + "/raw").orderBy("line_no").collect()
     assert {r.source_file for r in back} == {"notebooks_20240501_1030.jsonl"}

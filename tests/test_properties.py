@@ -92,7 +92,7 @@ def test_noise_words_follow_the_boundary_rule(spark, titles):
 
 
 def test_folder_line_numbers_survive_many_splits(spark):
-    folder = tempfile.mkdtemp(prefix="raw-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="raw-")
     expected = {}
     for f, n in (("notebooks_20240101_0000.jsonl", 3000), ("notebooks_20240102_0000.jsonl", 1),
                  ("notebooks_20240103_0000.jsonl", 0), ("notebooks_20240104_0000.jsonl", 2500)):

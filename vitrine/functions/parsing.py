@@ -38,7 +38,7 @@ def parse_brl_price(c: Column | str) -> Column:
 
     Every ``.`` is a thousands mark and is deleted, ``,`` is the decimal mark,
     surrounding white space is trimmed; anything else (``R$ 3.499``, ``—``,
-    empty) is NULL. A numeric column is cast as it is.
+    empty) is NULL.
     """
     c = as_col(c)
     return to_number(strip_spaces(F.translate(c, ",.", ".")))

@@ -19,17 +19,12 @@ from pyspark.sql import functions as F
 from vitrine.config import BRAND_KEYWORDS, NOISE_TERMS
 from vitrine.functions.util import as_col
 
-# A rule table with more rows than this is not configuration any more.
-MAX_RULES = 5000
-
 # Word characters of the whole-word rule: Unicode letters, digits, underscore.
 _WORD = r"[\p{L}\p{N}_]"
 
 
 def _collect_rules(df: DataFrame, order: str, cols: Sequence[str]) -> list[tuple]:
-    rows = df.select(order, *cols).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rows")
+    rows = df.select(order, *cols).collect()
     return [tuple(r[1:]) for r in sorted(rows, key=lambda r: r[0])]
 
 

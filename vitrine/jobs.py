@@ -405,13 +405,13 @@ def run_etl_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the new raw files in a copy of the manifest and return it."""
-    from vitrine.sources.raw import select_new_files as new_files
+    """The manifest after a load: the table and JSON copy are written first,
+    then the new raw files are registered."""
+    from vitrine.plans.etl import run_etl as load
 
     t = _tables(spark, data_dir)
-    store = _seeded_store(spark, t, "register_processed_files", table=False)
-    names = store.spark.read.parquet(store.stage_frame(new_files(t.crawl_files, store.read_manifest()).select("source_file")))
-    store.register(names)
+    store = _seeded_store(spark, t, "register_processed_files")
+    load(t.crawl_files, t.raw_listings, store, _rules(t), _noise(t), FIXED_CONFIG)
     return store.read_manifest()
 
 

@@ -363,18 +363,17 @@ def offer_churn_between_loads(listings: DataFrame) -> DataFrame:
     An offer is ``(brand, name, seller)``, NULLs equal; a load is one
     ``_datetime``. Each offer is reduced to the loads it appears in (partial
     aggregation first), the loads are numbered in time order (one row per
-    load, broadcast after a size check), and a window over each offer's own
+    load), and a window over each offer's own
     loads finds its previous and next load. Pairs of consecutive loads are
     then counted: ``stayed`` (in both), ``appeared`` (only in the later),
     ``disappeared`` (only in the earlier).
     """
-    from vitrine.operators.joins import join_small
 
     offer = ["brand", "name", "seller"]
     seen = listings.select(*offer, "_datetime").distinct()
     loads = listings.select("_datetime").distinct()
     numbered = loads.withColumn("_k", F.row_number().over(Window.orderBy("_datetime")))
-    per_offer = join_small(seen, numbered, "_datetime")
+    per_offer = seen.join(numbered, "_datetime")
     own = Window.partitionBy(*offer).orderBy("_k")
     marked = per_offer.select(
         "_k", F.lag("_k").over(own).alias("_prev"), F.lead("_k").over(own).alias("_next"),

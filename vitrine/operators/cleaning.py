@@ -30,11 +30,9 @@ def ntz_literal(ts: _dt.datetime) -> Column:
 
 
 def parse_prices(lines: DataFrame) -> DataFrame:
-    """Parse both money texts into doubles (NULL when unparseable)."""
-    return lines.withColumns({
-        "old_money": parse_brl_price("old_money"),
-        "new_money": parse_brl_price("new_money"),
-    })
+    """Both prices as doubles (NULL when unparseable); numeric columns are only cast."""
+    texts = {name for name, kind in lines.dtypes if kind == "string"}
+    return lines.withColumns({c: parse_brl_price(c) if c in texts else F.col(c).cast("double") for c in ("old_money", "new_money")})
 
 
 def parse_ratings(lines: DataFrame, out_col: str = "reviews_rating_number") -> DataFrame:

@@ -11,15 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.config import OFFER_KEY, CleaningConfig
 from vitrine.functions.rules import BrandRules, NoiseTerms
 from vitrine.operators.cleaning import clean_listings
-from vitrine.operators.joins import small_side
 from vitrine.operators.views import register_views
-from vitrine.sources.raw import raw_files, raw_lines, require_raw_files, select_new_files
+from vitrine.sources.raw import list_folder, raw_files, raw_lines, read_raw_folder, require_raw_files, select_new_files
 from vitrine.sources.store import ListingStore
-from vitrine.schema import CURATED_COLUMNS
+from vitrine.schema import CURATED_COLUMNS, RAW_LINE
 
 REPLACE = "replace"
 ACCUMULATE = "accumulate"
@@ -35,12 +35,9 @@ class EtlResult:
 def merge_offers(stored: DataFrame, new: DataFrame, key=OFFER_KEY) -> DataFrame:
     """Stored rows whose offer key matches no new row, plus all new rows.
 
-    Keys compare NULL-safely and exactly. The new batch is usually far
-    smaller than the stored table: its keys are broadcast after a size check,
-    so the stored rows are not shuffled; a very large batch falls back to a
-    shuffle join.
+    Keys compare NULL-safely and exactly.
     """
-    keys = small_side(new.select(*key))
+    keys = new.select(*key)
     cond = None
     for k in key:
         c = stored[k].eqNullSafe(keys[k])
@@ -85,8 +82,9 @@ def run_etl(
     replaced = False
     if n_rows > 0:
         if mode == ACCUMULATE and store.has_table():
-            merged = merge_offers(store.read_table(), written)
-            store.publish(store.stage(merged))
+            # Another load may finish meanwhile; then its rows are merged too.
+            while not store.publish(store.stage(merge_offers(store.read_version(version := store.version()), written)), after=version):
+                pass
             store.discard(staged)
         else:
             store.publish(staged)
@@ -99,3 +97,34 @@ def run_etl(
     store.register(new_names)
     store.discard(names_path)
     return EtlResult(n_new, n_rows, replaced)
+
+
+def load_landing_folder(
+    folder: str,
+    store: ListingStore,
+    rules: BrandRules | DataFrame | None = None,
+    noise: NoiseTerms | DataFrame | None = None,
+    config: CleaningConfig | None = None,
+    mode: str = REPLACE,
+) -> DataFrame:
+    """Load the new files of a landing folder, and report on every file in it.
+
+    Only files that the manifest lacks are opened. The report has the file's
+    ``status`` (``ignored``: not a raw file, ``skipped``: loaded earlier,
+    ``loaded``), the ``lines`` read from it and the ``listings`` kept.
+    """
+    spark = store.spark
+    files = spark.read.parquet(store.stage_frame(list_folder(spark, folder)))
+    new = spark.read.parquet(store.stage_frame(select_new_files(files, store.read_manifest())))
+    paths = [r.path for r in new.select("path").collect()]  # Spark takes the files to open by name
+    lines = read_raw_folder(spark, paths) if paths else spark.createDataFrame([], RAW_LINE)
+    result = run_etl(files, lines, store, rules, noise, config, mode)
+
+    read = lines.groupBy("source_file").agg(F.count("*").alias("lines"))
+    kept = store.read_table() if result.table_replaced else spark.createDataFrame([], "source_file string")
+    kept = kept.groupBy("source_file").agg(F.count("*").alias("listings"))
+    loaded = new.select("source_file").join(read, "source_file", "left").join(kept, "source_file", "left").withColumn("_new", F.lit(True))
+    status = F.when(F.col("_new"), "loaded").when(F.col("source_file").endswith(".jsonl"), "skipped").otherwise("ignored")
+    return files.select("source_file").join(loaded, "source_file", "left").select(
+        "source_file", status.alias("status"), F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("listings", F.lit(0)).alias("listings")
+    )

@@ -42,25 +42,20 @@ def _is_local(spark: SparkSession) -> bool:
 def work_dir(spark: SparkSession) -> str:
     """The shared work folder: the session's checkpoint directory.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only a local-mode session without one gets a fresh folder of
+    It is the context's checkpoint directory, set from ``spark.checkpoint.dir``
+    if need be. Only a local-mode session without one gets a fresh folder of
     its own, since there every task runs on this machine; a cluster session
     without a shared folder is an error.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if conf:
-        if not current:
-            spark.sparkContext.setCheckpointDir(conf)
-        return conf.rstrip("/")
-    if current:
-        return current.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="vitrine-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not _is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+            folder = tempfile.mkdtemp(prefix="vitrine-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

@@ -3,6 +3,7 @@ HDFS and object stores behave alike."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +42,32 @@ def delete_own(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False when the path exists already."""
+    p, fs = _fs(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as e:
+        if fs.exists(p):
+            return False
+        raise e
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []

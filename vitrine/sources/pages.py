@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.config import PAGE_SIZE, RAW_FIELDS
-from vitrine.operators.joins import join_small
 from vitrine.schema import RAW_RECORD
 
 PARSED_FIELDS = [
@@ -22,21 +21,6 @@ PARSED_FIELDS = [
 ]
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores when the scan gives fewer partitions.
-
-    Parsing costs far more than moving a page, so a round-robin shuffle pays
-    off when the input has few large splits; with enough splits (the usual
-    case at scale) the pages are parsed where they are read.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def _parse_batches(batches):
     from vitrine.sources.html_cards import parse_page
 
@@ -51,6 +35,15 @@ def _parse_batches(batches):
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``has_next`` and ``cards`` in place of ``html``.
 
+    Parsing costs far more than moving a page, so the pages are first spread
+    over the tasks by ``page_id``.
+    """
+    return parse_in_place(pages if pages.isStreaming else pages.repartition("page_id"))
+
+
+def parse_in_place(pages: DataFrame) -> DataFrame:
+    """As :func:`parse_pages`, keeping partitions and order.
+
     Parsing runs in ``mapInPandas`` over Arrow batches. Being an operator of
     its own, it also keeps Spark from moving filters on its results (such as
     "has a next button") below the spreading shuffle, which would parse every
@@ -58,7 +51,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     kept = [f for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(kept + PARSED_FIELDS)
-    return spread(pages).mapInPandas(_parse_batches, schema)
+    return pages.mapInPandas(_parse_batches, schema)
 
 
 def cards_of(parsed: DataFrame) -> DataFrame:
@@ -112,6 +105,6 @@ def crawl_page_stats(pages: DataFrame, files: DataFrame) -> DataFrame:
         F.count_if(F.col("has_next")).alias("next_links"),
     )
     names = files.groupBy("crawl_id").agg(F.min("source_file").alias("source_file"))
-    return join_small(per_crawl, names, "crawl_id", "left").select(
+    return per_crawl.join(names, "crawl_id", "left").select(
         "crawl_id", "source_file", "pages", "failed", "empty", "cards", "next_links"
     )

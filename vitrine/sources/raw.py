@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.config import RAW_FIELDS
-from vitrine.operators.joins import join_small
-from vitrine.operators.numbering import number_rows
 from vitrine.session import work_dir
+from vitrine.sources import fs
 from vitrine.schema import RAW_LINE, RAW_RECORD
 
 RAW_SUFFIX = ".jsonl"
@@ -43,16 +42,11 @@ def require_raw_files(files: DataFrame) -> DataFrame:
 def raw_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The stored lines of the given files, fields as text, unchanged.
 
-    ``files`` has one row per file: it is broadcast after a size check, so
-    the lines are filtered where they are read (on a table partitioned by
-    file, dynamic partition pruning skips the other files), and a shuffle
-    join takes over only for a very long file list.
+    ``files`` has one row per file.
     """
     names = files.select("source_file").distinct()
     cols = [c for c in RAW_LINE.fieldNames() if c in lines.columns]
-    return join_small(
-        lines.filter(F.col("source_file").endswith(RAW_SUFFIX)), names, "source_file", "left_semi"
-    ).select(*cols)
+    return lines.filter(F.col("source_file").endswith(RAW_SUFFIX)).join(names, "source_file", "left_semi").select(*cols)
 
 
 def read_raw_listings(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -64,10 +58,14 @@ def read_raw_listings(files: DataFrame, lines: DataFrame) -> DataFrame:
 def tag_lineage(lines: DataFrame) -> DataFrame:
     """Attach ``row_order``: 1..N by file name, then line number.
 
-    This is the batch order that keep-last deduplication follows. Numbering
-    is bucketed, so one very large file does not end up in a single task.
+    This is the batch order that keep-last deduplication follows. The lines of
+    a file are numbered from 1 without gaps, so only the files are counted and
+    added up; the lines are neither shuffled nor sorted.
     """
-    return number_rows(lines, "source_file", "line_no", "row_order")
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = files.select("source_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(offsets, "source_file").withColumn("row_order", F.col("_before") + F.col("line_no")).drop("_before")
 
 
 def union_snapshots(frames: list[DataFrame]) -> DataFrame:
@@ -83,25 +81,9 @@ def union_snapshots(frames: list[DataFrame]) -> DataFrame:
     return out.select(*RAW_LINE.fieldNames(), *[c for c in out.columns if c not in RAW_LINE.fieldNames()])
 
 
-# Above this many files, per-file frames make a plan too wide to be useful.
-MAX_SNAPSHOT_FRAMES = 256
-
-
 def files_as_snapshots(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Each raw file's lines seen as its own frame, stacked into one batch.
-
-    Every per-file frame is the same scan filtered by its name (partition
-    pruning on a file-partitioned table), stacked by :func:`union_snapshots`.
-    The file names are listing metadata; with more than
-    ``MAX_SNAPSHOT_FRAMES`` files the lines are taken in one scan instead,
-    which gives the same rows.
-    """
-    raw = raw_lines(lines, raw_files(files))
-    names = raw_files(files).select("source_file").distinct().limit(MAX_SNAPSHOT_FRAMES + 1).collect()
-    if not names or len(names) > MAX_SNAPSHOT_FRAMES:
-        return union_snapshots([raw])
-    parts = [raw.filter(F.col("source_file") == F.lit(r.source_file)) for r in names]
-    return union_snapshots(parts)
+    """The lines of all raw files as one batch with every raw column."""
+    return union_snapshots([raw_lines(lines, raw_files(files))])
 
 
 def select_new_files(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
@@ -113,7 +95,7 @@ def select_new_files(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
     listed = raw_files(files)
     if manifest is None:
         return listed
-    return join_small(listed, manifest.select("source_file").distinct(), "source_file", "left_anti")
+    return listed.join(manifest.select("source_file").distinct(), "source_file", "left_anti")
 
 
 def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -127,8 +109,9 @@ def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ``line_no`` is the record's position in its crawl file. Positions come
     from the scan itself: inside one split, rows arrive in file order with
     consecutive ids, so a line's number is the rows of the earlier splits of
-    its file plus its offset in its split. Only the small per-split table is
-    aggregated; the lines are never sorted.
+    its file plus its offset in its split. The scanned lines are checkpointed
+    first, because another job could cut the files into other splits. Only the
+    small per-split table is aggregated; the lines are never sorted.
     """
     reader = spark.read.schema(RAW_RECORD).option("mode", "FAILFAST").option("encoding", "UTF-8")
     loaded = reader.json(paths)
@@ -139,6 +122,8 @@ def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     ).withColumn("_mid", F.monotonically_increasing_id())
+    work_dir(spark)
+    scanned = scanned.checkpoint()
     splits = scanned.groupBy("source_file", "_path", "_block").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -146,26 +131,16 @@ def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per split: written once to the checkpoint folder, then
-    # broadcast after a size check, so the lines never shuffle.
-    work_dir(spark)
     offsets = splits.drop("_n")
-    return join_small(scanned, offsets, ["source_file", "_path", "_block"], materialize=True).select(
+    return scanned.join(offsets, ["source_file", "_path", "_block"]).select(
         "source_file",
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
         *RAW_FIELDS,
     )
 
 
-def list_raw_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The raw files of a landing folder, ``source_file`` per file.
-
-    Empty files are listed too, so that they can be registered as loaded.
-    """
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        .select(F.col("path"), F.col("length"), F.col("modificationTime").alias("landed_at"))
-    )
-    return listing.select(
-        F.element_at(F.split("path", "/"), -1).alias("source_file"), "path", "length", "landed_at"
-    ).filter(F.col("source_file").endswith(RAW_SUFFIX))
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All files of a landing folder (``source_file``, ``path``), empty ones too; none is opened."""
+    root = path.rstrip("/")
+    rows = [(name, f"{root}/{name}") for name in fs.list_files(spark, root)]
+    return spark.createDataFrame(rows, "source_file string, path string")

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.config import RAW_FIELDS
-from vitrine.operators.joins import join_small
-from vitrine.sources.pages import parse_pages
+from vitrine.sources.pages import parse_in_place
 from vitrine.sources.raw import read_raw_folder
 
 LINE_ORDER = ("source_file", "fetched_at", "page_id", "card_pos")
@@ -29,31 +28,27 @@ def snapshot_name(crawled_at: Column | str) -> Column:
 def crawl_cards(pages: DataFrame, crawl_files: DataFrame) -> DataFrame:
     """Cards of every page with the snapshot they belong to.
 
-    Pages of crawls missing from ``crawl_files`` are left out. The crawl
-    table has one row per crawl and is broadcast after a size check.
+    Pages of crawls missing from ``crawl_files`` are left out. The pages are
+    put in the order of their lines before they are parsed, so every page is
+    parsed once and its cards stay where they are.
     """
-    parsed = parse_pages(pages.select("page_id", "crawl_id", "fetched_at", "html"))
-    cards = parsed.select(
-        "page_id", "crawl_id", "fetched_at", F.posexplode_outer("cards").alias("_pos", "_card")
-    ).filter(F.col("_pos").isNotNull())
     crawls = crawl_files.groupBy("crawl_id").agg(F.min("crawled_at").alias("crawled_at"))
-    return join_small(cards, crawls, "crawl_id").select(
-        snapshot_name("crawled_at").alias("source_file"), "fetched_at", "page_id",
-        (F.col("_pos") + 1).cast("int").alias("card_pos"),
-        *[F.col(f"_card.{f}").alias(f) for f in RAW_FIELDS],
-    )
+    named = pages.join(crawls, "crawl_id").select(snapshot_name("crawled_at").alias("source_file"), "fetched_at", "page_id", "html")
+    order = LINE_ORDER[:3]
+    parsed = parse_in_place(named.repartitionByRange(*order).sortWithinPartitions(*order))
+    cards = parsed.select(*order, F.posexplode_outer("cards").alias("_pos", "_card")).filter(F.col("_pos").isNotNull())
+    return cards.select(*order, (F.col("_pos") + 1).cast("int").alias("card_pos"), *[F.col(f"_card.{f}").alias(f) for f in RAW_FIELDS])
 
 
 def write_raw_snapshot(cards: DataFrame, root: str) -> None:
-    """Write each crawl's cards as its snapshot under ``root``.
+    """Write each crawl's cards (see :func:`crawl_cards`) as its snapshot under ``root``.
 
     All eight fields are written on every line, NULL as ``null``; a crawl
     already present under ``root`` is overwritten, others are kept.
     """
     order = [F.col(c) for c in LINE_ORDER]
     (
-        cards.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        cards.sortWithinPartitions(*order)
         .select(*RAW_FIELDS, "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

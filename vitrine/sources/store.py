@@ -78,18 +78,28 @@ class ListingStore:
         self.versions_root = f"{self.root}/listings"
         self.jsonl_path = f"{self.root}/listings_jsonl"
         self.manifest_path = f"{self.root}/manifest"
-        self.staging_root = f"{self.root}/_staging"
+        self.staging_root = f"{self.root}/data"
 
     # -- table -------------------------------------------------------------
-    def _committed(self) -> list[str]:
-        return [
-            d for d in fs.list_dirs(self.spark, self.versions_root)
-            if d.startswith("v") and fs.exists(self.spark, f"{self.versions_root}/{d}/_SUCCESS")
-        ]
+    def version(self) -> int:
+        """The number of the current table version, 0 without a table."""
+        return int(self._current()[0][1:])
+
+    def _current(self) -> tuple[str, str]:
+        """The name of the newest version and its data folder.
+
+        A version file names its folder on one line. A loader that stopped
+        before writing the line leaves a version that never counts.
+        """
+        for name in reversed(fs.list_files(self.spark, self.versions_root)):
+            text = fs.read_small(self.spark, f"{self.versions_root}/{name}")
+            if name.startswith("v") and text.endswith("\n"):
+                return name, text.strip()
+        return "v0", ""
 
     def current_path(self) -> str | None:
-        versions = self._committed()
-        return f"{self.versions_root}/{versions[-1]}" if versions else None
+        folder = self._current()[1]
+        return f"{self.staging_root}/{folder}" if folder else None
 
     def has_table(self) -> bool:
         return self.current_path() is not None
@@ -101,6 +111,11 @@ class ListingStore:
             raise TableNotFoundError(f"no listings table in {self.root}")
         return self.spark.read.parquet(path)
 
+    def read_version(self, number: int) -> DataFrame:
+        """One version of the listings table."""
+        folder = fs.read_small(self.spark, f"{self.versions_root}/v{number:08d}").strip()
+        return self.spark.read.parquet(f"{self.staging_root}/{folder}")
+
     def stage_frame(self, frame: DataFrame) -> str:
         """Write any frame to a fresh staging folder and return its path.
 
@@ -120,17 +135,29 @@ class ListingStore:
         if staged.startswith(self.staging_root + "/"):
             fs.delete_own(self.spark, staged)
 
-    def publish(self, staged: str) -> str:
-        """Make a staged folder the next table version (a single rename)."""
-        versions = self._committed()
-        number = int(versions[-1][1:]) + 1 if versions else 1
-        target = f"{self.versions_root}/v{number:08d}"
-        fs.rename(self.spark, staged, target)
-        return target
+    def publish(self, staged: str, after: int | None = None) -> bool:
+        """Make a staged folder the next version of the table.
 
-    def write_table(self, listings: DataFrame) -> str:
+        Its data stays where it is. The version is a small file that must not
+        exist yet, so of two loaders with the same number one has to try again:
+        with the next number, or, if the data builds on version ``after``,
+        not at all. The result then is False, and nothing has changed.
+        """
+        folder = staged.rsplit("/", 1)[1]
+        number = (self._last_number() if after is None else after) + 1
+        while not fs.create_new(self.spark, f"{self.versions_root}/v{number:08d}", f"{folder}\n"):
+            if after is not None and self.version() != after:
+                return False
+            number += 1
+        return True
+
+    def _last_number(self) -> int:
+        names = fs.list_files(self.spark, self.versions_root)
+        return int(names[-1][1:]) if names else 0
+
+    def write_table(self, listings: DataFrame) -> None:
         """Replace the table with ``listings`` (a new version, never an append)."""
-        return self.publish(self.stage(listings))
+        self.publish(self.stage(listings))
 
     # -- JSON copy ---------------------------------------------------------
     def write_jsonl(self, listings: DataFrame) -> None:
@@ -147,8 +174,11 @@ class ListingStore:
         return self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
 
     def register(self, files: DataFrame) -> None:
-        """Append file names to the manifest (existing rows are kept)."""
-        files.select(F.col("source_file").cast("string")).write.mode("append").parquet(self.manifest_path)
+        """Append the file names that the manifest lacks (existing rows are kept)."""
+        names = files.select(F.col("source_file").cast("string"))
+        if fs.exists(self.spark, self.manifest_path):
+            names = names.join(self.read_manifest(), "source_file", "left_anti")
+        names.write.mode("append").parquet(self.manifest_path)
 
     # -- setup -------------------------------------------------------------
     def bootstrap(self, table: DataFrame | None = None, manifest: DataFrame | None = None) -> ListingStore:

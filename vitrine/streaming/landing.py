@@ -152,7 +152,7 @@ def run_landing_stream(
     noise: NoiseTerms | DataFrame | None = None,
     config: CleaningConfig | None = None,
     arrival_schema: T.StructType = ARRIVAL,
-    max_arrival_files_per_batch: int | None = None,
+    max_arrival_files_per_batch: int = 1000,
 ) -> None:
     """Process every arrival notice not processed yet, then stop.
 
@@ -165,8 +165,7 @@ def run_landing_stream(
     """
     process = batch_processor(spark, stream, lines_of, rules, noise, config)
     reader = spark.readStream.schema(arrival_schema).option("maxFileAge", "3650d")
-    if max_arrival_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(max_arrival_files_per_batch))
+    reader = reader.option("maxFilesPerTrigger", str(max_arrival_files_per_batch))
     arrivals = reader.parquet(stream.arrivals)
     query = (
         arrivals.writeStream.foreachBatch(process)
@@ -198,13 +197,14 @@ def lines_from_folder(spark: SparkSession, folder: str) -> Callable[[DataFrame],
 
     The names of one micro-batch's files (already listed by the stream's
     arrival notices, and bounded by its trigger) are turned into paths, and
-    only those files are read.
+    only those files are read. A file that is not there fails the batch, which
+    the next run of the stream repeats, so no file is taken for loaded unread.
     """
     root = folder.rstrip("/")
 
     def lines_of(files: DataFrame) -> DataFrame:
         names = [r.source_file for r in files.select("source_file").distinct().collect()]
-        paths = [f"{root}/{n}" for n in names if fs.exists(spark, f"{root}/{n}")]
+        paths = [f"{root}/{n}" for n in names]
         if not paths:
             return spark.createDataFrame([], RAW_LINE)
         return read_raw_folder(spark, paths)
