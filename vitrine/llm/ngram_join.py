@@ -4,7 +4,7 @@ Documents with the same shingle set are one set from the start. Two sets that
 are similar enough must share one of their rarest shingles, so only those
 ("keys") are compared. The join works with a token-group matrix:
 
-1. Sets that share a key are compared with a few leaders of that key, and
+1. Sets that share a key are compared with the leader of that key, and
    similar ones form groups.
 2. The matrix stores the union of the keys of each group. Two groups qualify
    if they share a key and their sizes allow the similarity.
@@ -33,7 +33,6 @@ from vitrine.session import run_dir
 
 #: Counters that rank shingles by frequency; several shingles can share one.
 COUNTERS = 1 << 21
-LEADERS = 3
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -170,12 +169,11 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     texts = docs.join(wanted, "doc_id").select("set_id", "text")
     sets = stored(texts.mapInArrow(shingle, "set_id long, shingles binary"), "shingle-sets")
 
-    # Groups: every set against the leaders of its keys.
+    # Groups: every set against the leader of each of its keys.
     # The set with the largest share of common keys is the most central one of its near copies.
     shares = keys.groupBy("set_id").agg((-F.count("*") / F.max("n")).alias("share"))
-    orders = [F.struct("share", "set_id"), *[F.xxhash64(F.lit(k), "set_id") for k in range(1, LEADERS)]]
-    leaders = keys.join(shares, "set_id").groupBy("token").agg(*[F.min_by(F.struct("set_id", "n"), order).alias(f"l{k}") for k, order in enumerate(orders)])
-    led = keys.join(leaders, "token").select("set_id", "n", F.explode(F.array(*[f"l{k}" for k in range(LEADERS)])).alias("leader"))
+    leaders = keys.join(shares, "set_id").groupBy("token").agg(F.min_by(F.struct("set_id", "n"), F.struct("share", "set_id")).alias("leader"))
+    led = keys.join(leaders, "token")
     tried = stored(
         led.where("set_id <> leader.set_id").where(_possible("n", "leader.n", percent))
         .select(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).distinct(),
