@@ -17,7 +17,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Words kept per Python worker; later new words are encoded at each occurrence.
-CACHE_WORDS = 2_000_000
+CACHE_WORDS = 1_000_000
 
 
 def default_tokenizer() -> str:
