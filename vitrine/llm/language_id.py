@@ -95,7 +95,7 @@ def fit_languages(texts: list[bytes], languages: list[str]) -> LanguageModel:
     return LanguageModel(names, code, weights, np.log(accuracy / (1 - accuracy) + 1e-3) / np.log(999))
 
 
-def train_languages(docs: DataFrame, sample: int = 8_000) -> LanguageModel:
+def train_languages(docs: DataFrame, sample: int = 4_000) -> LanguageModel:
     """Fit on at most about ``sample`` of the documents that have a ``lang``."""
     labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     table = bounded_sample(labelled, "doc_id", sample).toArrow().sort_by("doc_id")

@@ -131,7 +131,7 @@ def fit_toxicity(
     return ToxicityModel(full, bias)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> ToxicityModel:
     """Fit on at most about ``sample`` of the labelled documents (``labels``: ``doc_id``, ``toxic``)."""
     return fit_toxicity(*labelled_texts(docs, labels, "toxic", sample))
 
