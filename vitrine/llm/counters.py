@@ -19,7 +19,7 @@ def segments(counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The segments of a table that aren't all zero: their numbers and counts."""
     parts = counts.reshape(-1, SEGMENT)
     used = np.flatnonzero(parts.any(axis=1))
-    return pa.array(used.astype(np.int32)), pa.array([parts[k].astype("<i8").tobytes() for k in used], pa.binary())
+    return pa.array(used.astype(np.int32)), pa.array([parts[k].astype("<f4").tobytes() for k in used], pa.binary())
 
 
 def add_segments(rows: DataFrame, size: int) -> np.ndarray:
@@ -29,12 +29,12 @@ def add_segments(rows: DataFrame, size: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, part in zip(batch.column("segment").to_pylist(), batch.column("counts")):
-                sums[segment] = sums.get(segment, 0) + np.frombuffer(part.as_py(), "<i8")
+                sums[segment] = sums.get(segment, 0.0) + np.frombuffer(part.as_py(), "<f4").astype(np.float64)
         for segment, total in sums.items():
             yield pa.record_batch([pa.array([segment], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["segment", "counts"])
 
-    out = np.zeros(size, dtype=np.int64)
+    out = np.zeros(size)
     added = rows.select("segment", "counts").repartition("segment").mapInArrow(add_up, "segment int, counts binary")
     for row in added.toLocalIterator():
-        out[row.segment * SEGMENT : (row.segment + 1) * SEGMENT] = np.frombuffer(row.counts, "<i8")
+        out[row.segment * SEGMENT : (row.segment + 1) * SEGMENT] = np.frombuffer(row.counts, "<f8")
     return out

@@ -32,7 +32,7 @@ from vitrine.llm.shingles import running_shingles
 from vitrine.session import run_dir
 
 #: Counters that rank shingles by frequency; several shingles can share one.
-COUNTERS = 1 << 21
+COUNTERS = 1 << 20
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
