@@ -6,13 +6,17 @@ are similar enough must share one of their rarest shingles, so only those
 
 1. Sets that share a key are compared with the leader of that key, and
    similar ones form groups.
-2. The matrix stores the union of the keys of each group. Two groups qualify
-   if they share a key and their sizes allow the similarity.
-3. Only qualifying groups are opened, and their members compared exactly.
-
-Members of one group are never paired with each other, so a large group of
-copies costs as much as it has members. No link between different groups is
-lost, and every link is decided on the whole shingle sets.
+2. The matrix stores the union of the keys of each group. A set is a query
+   to the larger groups; a group qualifies if it shares a key with the query
+   and the sizes allow the similarity.
+3. Only qualifying groups are opened, and the query is compared with their
+   members exactly.
+
+Each set has a parity sketch, which tells how many shingles two sets at least
+do not share. It rules out most copies that are edited too much to link, before
+they become pairs. Members of one group are never paired with each other, so a
+large group of copies costs as much as it has members. No link between different
+groups is lost, and every link is decided on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ from vitrine.session import run_dir
 
 #: Counters that rank shingles by frequency; several shingles can share one.
 COUNTERS = 1 << 20
+#: A parity sketch has this many columns of 64 bits.
+SKETCH = [f"p{i}" for i in range(8)]
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -44,8 +50,17 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
 
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row per set: for each bit, whether an odd number of its shingles fall on it."""
+    width = 64 * len(SKETCH)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bits = (np.concatenate(sets) >> np.uint64(40)).astype(np.int64) % width
+    odd = np.bincount(owner * width + bits, minlength=len(sets) * width).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(len(sets), width), axis=1).view(np.int64)
+
+
 def profile_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """Size and set number of every document, and how frequent shingles are.
+    """Size, set number and sketch of every document, and how frequent shingles are.
 
     The frequencies are counters of fixed number over all documents.
     """
@@ -53,24 +68,25 @@ def profile_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
-        names = ["doc_id", "n_shingles", "set_id", "segment", "counts"]
+        names = ["doc_id", "n_shingles", "set_id", *SKETCH, "segment", "counts"]
         for batch in slices(batches, "text", 4 << 20):
             sets = _sets(batch, size)
             counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             n = len(sets)
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
+                *map(pa.array, _sketches(sets).T.copy()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
             ], names=names)
         if counts.any():
             numbers, parts = segments(counts)
-            yield pa.record_batch([pa.nulls(len(parts), pa.int64())] * 3 + [numbers, parts], names=names)
+            yield pa.record_batch([pa.nulls(len(parts), pa.int64())] * (3 + len(SKETCH)) + [numbers, parts], names=names)
 
     path = run_dir(spark, "shingle-profiles")
-    docs.mapInArrow(profile, "doc_id long, n_shingles long, set_id long, segment int, counts binary").write.option("compression", "zstd").parquet(path)
+    sketch = "".join(f"{p} long, " for p in SKETCH)
+    docs.mapInArrow(profile, f"doc_id long, n_shingles long, set_id long, {sketch}segment int, counts binary").write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     frequency = add_segments(rows.where("segment is not null"), COUNTERS)
-    return rows.where("segment is null").select("doc_id", "n_shingles", "set_id"), frequency
+    return rows.where("segment is null").drop("segment", "counts"), frequency
 
 
 def rare_keys(docs: DataFrame, frequency: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -109,6 +125,16 @@ def _possible(a: str, b: str, percent: int) -> str:
     return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
 
 
+def _overlapping(x: str, y: str, percent: int) -> str:
+    """Whether the sketches allow sets ``x`` and ``y`` the similarity.
+
+    Each bit that differs stands for at least one shingle that only one of
+    the sets has.
+    """
+    apart = " + ".join(f"bit_count({x}.{p} ^ {y}.{p})" for p in SKETCH)
+    return f"{100 + percent} * ({apart}) <= {100 - percent} * ({x}.n + {y}.n)"
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set numbers whose Jaccard similarity is at least ``percent``.
 
@@ -152,7 +178,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles, frequency = profile_sets(docs, size)
-    classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
+    classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), *(F.min(p).alias(p) for p in SKETCH))
 
     def stored(rows: DataFrame, label: str) -> DataFrame:
         path = run_dir(spark, label)
@@ -182,16 +208,26 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     links = stored(similar_pairs(tried, sets, percent), "leader-links")
     groups = connected_components(links)
 
-    # The matrix, and the groups that it opens for each other.
+    # The matrix: only keys that several groups share can open a group.
     grouped = keys.join(groups, keys["set_id"] == groups["node"], "left").select("token", "set_id", "n", F.coalesce("component", "set_id").alias("grp"))
-    matrix = grouped.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    left, right = matrix.alias("x"), matrix.alias("y")
-    fits = f"100 * y.high >= {percent} * x.low and 100 * x.high >= {percent} * y.low"
-    open_groups = left.join(right, F.expr(f"x.token = y.token and x.grp < y.grp and {fits}")).select("x.token", F.col("x.grp").alias("g"), F.col("y.grp").alias("h"))
-    one = grouped.select("token", F.col("grp").alias("g"), F.col("set_id").alias("p"), F.col("n").alias("np"))
-    two = grouped.select("token", F.col("grp").alias("h"), F.col("set_id").alias("q"), F.col("n").alias("nq"))
-    members = open_groups.join(one, ["token", "g"]).join(two, ["token", "h"]).where(_possible("np", "nq", percent))
-    pairs = members.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    matrix = grouped.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("members"))
+    several = matrix.groupBy("token").agg(F.min("grp").alias("one"), F.max("grp").alias("other")).where("one <> other").select("token")
+    sketches = classes.select("set_id", *SKETCH)
+    members = stored(grouped.join(several, "token").join(matrix.drop("low", "high"), ["token", "grp"]).join(sketches, "set_id"), "matrix-members")
+
+    # Single sets meet each other at once; larger groups are opened for the sets of smaller ones.
+    alone = members.where("members = 1")
+    singles = alone.alias("x").join(
+        alone.alias("y"), F.expr(f"x.token = y.token and x.set_id < y.set_id and {_possible('x.n', 'y.n', percent)} and {_overlapping('x', 'y', percent)}")
+    ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    fits = f"100 * g.high >= {percent} * q.n and 100 * q.n >= {percent} * g.low"
+    opened = members.alias("q").join(
+        matrix.where("members > 1").alias("g"), F.expr(f"q.token = g.token and (q.members, q.grp) < (g.members, g.grp) and {fits}")
+    ).select("q.*", F.col("g.grp").alias("opens"))
+    inside = opened.alias("x").join(
+        members.alias("y"), F.expr(f"x.token = y.token and x.opens = y.grp and {_possible('x.n', 'y.n', percent)} and {_overlapping('x', 'y', percent)}")
+    ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+    pairs = singles.unionByName(inside).distinct().join(tried, ["a", "b"], "left_anti")
     more = stored(similar_pairs(stored(pairs, "member-pairs"), sets, percent), "member-links")
 
     found = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
