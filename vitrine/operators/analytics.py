@@ -175,42 +175,34 @@ def discount_by_demand(filtered: DataFrame) -> DataFrame:
 def rating_by_demand(filtered: DataFrame) -> DataFrame:
     """Box-plot statistics of ratings per demand level.
 
-    Quartiles use linear interpolation between order statistics. Spark's
-    exact ``percentile`` keeps one counter per distinct value, and ratings
-    have few distinct values, so a level holding most rows stays cheap. The
-    whiskers and outliers need the quartiles, hence a second aggregation
-    joined to the (at most six) quartile rows.
+    Quartiles use linear interpolation between order statistics. Ratings have
+    few distinct values, so the listings are counted per level and rating in
+    one scan, and everything else comes from these counts.
     """
-    rated = filtered.select("demand_level", "rating").filter(F.col("rating").isNotNull())
-    quart = rated.groupBy("demand_level").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("rating", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
+    counts = (
+        filtered.filter(F.col("rating").isNotNull())
+        .groupBy("demand_level", "rating").agg(F.count(F.lit(1)).alias("listings"))
+    )
+    levels = counts.groupBy("demand_level").agg(
+        F.sum("listings").alias("n"),
+        F.percentile("rating", F.array(*[F.lit(q) for q in QUARTILES]), F.col("listings")).alias("_q"),
+        F.collect_list(F.struct("rating", "listings")).alias("_counts"),
     ).select(
-        "demand_level", "n",
+        "demand_level", "n", "_counts",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     )
-    iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(
-        "demand_level",
-        (F.col("q1") - 1.5 * iqr).alias("_low"),
-        (F.col("q3") + 1.5 * iqr).alias("_high"),
-    )
-    # At most one row per demand level: a bounded broadcast.
-    with_fences = rated.join(F.broadcast(fences), "demand_level")
-    r, low, high = F.col("rating"), F.col("_low"), F.col("_high")
-    whiskers = with_fences.groupBy("demand_level").agg(
-        F.min(F.when(r >= low, r)).alias("lower_whisker"),
-        F.max(F.when(r <= high, r)).alias("upper_whisker"),
-        F.count_if((r < low) | (r > high)).alias("n_outliers"),
-    )
-    return (
-        quart.join(whiskers, "demand_level")
-        .select(
-            "demand_level", _level_order_of(F.col("demand_level")).alias("level_order"),
-            "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers",
-        )
-        .orderBy("level_order")
-    )
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    above = F.filter("_counts", lambda c: c["rating"] >= low)
+    below = F.filter("_counts", lambda c: c["rating"] <= high)
+    outside = F.filter("_counts", lambda c: (c["rating"] < low) | (c["rating"] > high))
+    return levels.select(
+        "demand_level", _level_order_of(F.col("demand_level")).alias("level_order"),
+        "n", "q1", "median", "q3",
+        F.array_min(above["rating"]).alias("lower_whisker"),
+        F.array_max(below["rating"]).alias("upper_whisker"),
+        F.aggregate(outside, F.lit(0).cast("long"), lambda total, c: total + c["listings"]).alias("n_outliers"),
+    ).filter(F.col("demand_level").isNotNull()).orderBy("level_order")
 
 
 def market_insights(filtered: DataFrame) -> DataFrame:
@@ -253,13 +245,16 @@ def market_insights(filtered: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("**"), value, F.lit("** is the most frequent demand level observed.")))
     )
     found = top.select("kind", "value", F.col("n").cast("long").alias("n"), message.alias("message"))
-    empty = filtered.agg(F.count(F.lit(1)).alias("_total")).filter(F.col("_total") == 0).select(
+    # At most three rows are gathered here, and one row comes out for none.
+    gathered = found.agg(F.collect_list(F.struct("kind", "value", "n", "message")).alias("rows"))
+    no_data = F.array(F.struct(
         F.lit("none").alias("kind"), F.lit(None).cast("string").alias("value"),
         F.lit(0).cast("long").alias("n"), F.lit("No data available for insights.").alias("message"),
-    )
+    ))
+    rows = gathered.select(F.inline(F.when(F.size("rows") > 0, F.col("rows")).otherwise(no_data)))
     kind_order = F.when(F.col("kind") == "brand", 1).when(F.col("kind") == "segment", 2).when(
         F.col("kind") == "demand", 3).otherwise(0)
-    return found.unionByName(empty).orderBy(kind_order)
+    return rows.orderBy(kind_order)
 
 
 def high_rating_cluster(filtered: DataFrame, min_rating: float = HIGH_RATING) -> DataFrame:
