@@ -35,8 +35,8 @@ def number_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes
     number, rows = numbers.__getitem__, []
     for text in texts:
         words = text.split()
-        rows.append(np.fromiter(map(number, words), np.int64, len(words)))
-    return np.concatenate([*rows, np.zeros(0, np.int64)]), np.array([len(r) for r in rows], dtype=np.int64), list(numbers)
+        rows.append(np.fromiter(map(number, words), np.int32, len(words)))
+    return np.concatenate([*rows, np.zeros(0, np.int32)]), np.array([len(r) for r in rows], dtype=np.int64), list(numbers)
 
 
 def sum_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
