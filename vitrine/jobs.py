@@ -20,7 +20,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.config import CleaningConfig, MarketFilter
+from vitrine.config import OFFER_KEY, CleaningConfig, MarketFilter
 from vitrine.functions import market as M
 from vitrine.functions.parsing import parse_brl_price, parse_rating
 from vitrine.functions.rules import BrandRules, NoiseTerms
@@ -508,3 +508,36 @@ def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_churn_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of consecutive loads: offers that appear, disappear or stay."""
     return A.offer_churn_between_loads(_listings(_tables(spark, data_dir)))
+
+
+def compare_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each seller asks for each product in the cleaned raw lines."""
+    from vitrine.operators.sellers import compare_sellers as compare
+
+    return compare(clean_listings(spark, data_dir))
+
+
+def sales_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per file and brand, every raw file cleaned by itself."""
+    from vitrine.operators.sales import sales_between_crawls as sales
+
+    t = _tables(spark, data_dir)
+    files = R.raw_files(t.crawl_files)
+    lines = R.raw_lines(t.raw_listings, files)
+    return sales(C.clean_listings(lines, _rules(t), _noise(t), FIXED_CONFIG, key=("source_file", *OFFER_KEY)), files)
+
+
+def suggest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested price for every stored listing."""
+    from vitrine.operators.pricing import suggest_prices as suggest
+
+    return suggest(_market(spark, data_dir))
+
+
+def recheck_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recheck a store seeded with the stored listings; every row with its problem."""
+    from vitrine.plans.recheck import recheck_listings
+
+    t = _tables(spark, data_dir)
+    store = _seeded_store(spark, t, "recheck_listings_table", manifest=False)
+    return recheck_listings(store, _rules(t), _noise(t), FIXED_CONFIG)

@@ -129,15 +129,17 @@ def clean_listings(
     rules: BrandRules | DataFrame | None = None,
     noise: NoiseTerms | DataFrame | None = None,
     config: CleaningConfig | None = None,
+    key=OFFER_KEY,
 ) -> DataFrame:
     """One batch of raw lines to curated listings.
 
     Brand, prices and rating are cleaned, the last line of every offer is
     kept, accessories, out-of-range prices and unknown brands are dropped, and
-    the rows are stamped with the run time. Empty in, empty out.
+    the rows are stamped with the run time. Empty in, empty out. With
+    ``source_file`` in the ``key`` of an offer, every file is a batch of its own.
     """
     config = config or CleaningConfig()
-    out = dedup_offers(standardize_lines(lines, rules))
+    out = dedup_offers(standardize_lines(lines, rules), key)
     out = drop_accessories(out, noise)
     out = filter_price_range(out, config.price_min, config.price_max)
     out = add_metadata(keep_known_brands(out), config.run_ts)
