@@ -64,7 +64,7 @@ def test_sales_between_crawls(spark, folder):
     t = jobs._tables(spark, d)
     rules, noise = jobs._rules(t), jobs._noise(t)
     seen, expected = {}, {}
-    # The files with the most lines would take long one by one; these few follow each other.
+    # Cleaning file by file takes long, so only the first twelve crawls are compared.
     files = sorted((f for f in crawled if f.endswith(".jsonl")), key=lambda f: (crawled[f], f))
     cleaned = collections.defaultdict(list)
     for f in files[:12]:
