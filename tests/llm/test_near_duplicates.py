@@ -8,7 +8,7 @@ import re
 import pytest
 
 from vitrine.llm.decontamination import drop_contaminated, find_items
-from vitrine.llm.ngram_join import jaccard_components
+from vitrine.llm.ngram_join import drop_near_duplicates, jaccard_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -69,6 +69,18 @@ def test_components_of_the_documents_equal_brute_force(spark, sf0001):
     assert got == components(texts, 4, 85)
 
 
+def test_one_row_stays_of_each_group_whatever_its_doc_id(spark):
+    draw = random.Random(2)
+    a, b, c, d, e = (" ".join(draw.choices([f"w{k}" for k in range(200)], k=40)) for _ in range(5))
+    # Made-up rows: null ids, a row loaded twice, and different texts under one id.
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (2, d), (2, e), (3, e + " more"), (4, d + " more"), (None, d), (None, None), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    expected = [(None, a), (None, b), (1, c), (2, d), (2, e), (None, None), (5, ""), (5, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+    assert {r.component_id for r in jaccard_components(docs).where("doc_id in (3, 4)").collect()} == {2}
+
+
 def test_items_inside_documents_equal_brute_force(spark):
     draw = random.Random(8)
     words = [f"w{k}" for k in range(300)]

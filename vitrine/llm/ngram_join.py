@@ -59,8 +59,14 @@ def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(odd.reshape(len(sets), width), axis=1).view(np.int64)
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    path = run_dir(rows.sparkSession, label)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def profile_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """Size, set number and sketch of every document, and how frequent shingles are.
+    """Size, set number and sketch of every row, and how frequent shingles are.
 
     The frequencies are counters of fixed number over all documents.
     """
@@ -68,22 +74,22 @@ def profile_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
-        names = ["doc_id", "n_shingles", "set_id", *SKETCH, "segment", "counts"]
+        names = ["row", "doc_id", "n_shingles", "set_id", *SKETCH, "segment", "counts"]
         for batch in slices(batches, "text", 4 << 20):
             sets = _sets(batch, size)
             counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             n = len(sets)
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
+                batch.column("row"), batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
                 *map(pa.array, _sketches(sets).T.copy()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
             ], names=names)
         if counts.any():
             numbers, parts = segments(counts)
-            yield pa.record_batch([pa.nulls(len(parts), pa.int64())] * (3 + len(SKETCH)) + [numbers, parts], names=names)
+            yield pa.record_batch([pa.nulls(len(parts), pa.int64())] * (4 + len(SKETCH)) + [numbers, parts], names=names)
 
     path = run_dir(spark, "shingle-profiles")
     sketch = "".join(f"{p} long, " for p in SKETCH)
-    docs.mapInArrow(profile, f"doc_id long, n_shingles long, set_id long, {sketch}segment int, counts binary").write.option("compression", "zstd").parquet(path)
+    docs.mapInArrow(profile, f"row long, doc_id long, n_shingles long, set_id long, {sketch}segment int, counts binary").write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     frequency = add_segments(rows.where("segment is not null"), COUNTERS)
     return rows.where("segment is null").drop("segment", "counts"), frequency
@@ -166,46 +172,39 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()).mapInArrow(compare, "a long, b long")
 
 
-def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+def row_components(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per row of ``docs`` (``row``, ``doc_id``, ``text``): ``row``, ``doc_id``, ``n_shingles`` and ``first``.
 
-    Two documents link when the Jaccard similarity of their sets of distinct
-    ``size``-word shingles is at least ``percent``. ``component_id`` is the
-    smallest ``doc_id`` reachable by links, itself included. A document
-    without words (also a null text) links with nothing. Repeated rows link
-    with each other.
+    ``row`` is a stored number that no two rows share. ``first`` is the row
+    that comes first of all that are reachable by links, itself included: its
+    ``doc_id`` and ``row``. Rows are ordered by ``doc_id``, nulls last, then
+    by ``row``.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles, frequency = profile_sets(docs, size)
-    classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), *(F.min(p).alias(p) for p in SKETCH))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min(place).alias("first"), *(F.min(p).alias(p) for p in SKETCH))
 
-    def stored(rows: DataFrame, label: str) -> DataFrame:
-        path = run_dir(spark, label)
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    keys = stored(rare_keys(docs, frequency, size, percent), "shared-keys")
+    keys = _stored(rare_keys(docs, frequency, size, percent), "shared-keys")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             yield pa.record_batch([batch.column("set_id"), pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())], names=["set_id", "shingles"])
 
-    wanted = keys.select("set_id").distinct().join(classes, "set_id").select("set_id", F.col("first_doc").alias("doc_id"))
-    texts = docs.join(wanted, "doc_id").select("set_id", "text")
-    sets = stored(texts.mapInArrow(shingle, "set_id long, shingles binary"), "shingle-sets")
+    wanted = keys.select("set_id").distinct().join(classes, "set_id").select("set_id", "first.row")
+    texts = docs.join(wanted, "row").select("set_id", "text")
+    sets = _stored(texts.mapInArrow(shingle, "set_id long, shingles binary"), "shingle-sets")
 
     # Groups: every set against the leader of each of its keys.
     # The set with the largest share of common keys is the most central one of its near copies.
     shares = keys.groupBy("set_id").agg((-F.count("*") / F.max("n")).alias("share"))
     leaders = keys.join(shares, "set_id").groupBy("token").agg(F.min_by(F.struct("set_id", "n"), F.struct("share", "set_id")).alias("leader"))
     led = keys.join(leaders, "token")
-    tried = stored(
+    tried = _stored(
         led.where("set_id <> leader.set_id").where(_possible("n", "leader.n", percent))
         .select(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).distinct(),
         "leader-pairs",
     )
-    links = stored(similar_pairs(tried, sets, percent), "leader-links")
+    links = _stored(similar_pairs(tried, sets, percent), "leader-links")
     groups = connected_components(links)
 
     # The matrix: only keys that several groups share can open a group.
@@ -213,7 +212,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     matrix = grouped.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("members"))
     several = matrix.groupBy("token").agg(F.min("grp").alias("one"), F.max("grp").alias("other")).where("one <> other").select("token")
     sketches = classes.select("set_id", *SKETCH)
-    members = stored(grouped.join(several, "token").join(matrix.drop("low", "high"), ["token", "grp"]).join(sketches, "set_id"), "matrix-members")
+    members = _stored(grouped.join(several, "token").join(matrix.drop("low", "high"), ["token", "grp"]).join(sketches, "set_id"), "matrix-members")
 
     # Single sets meet each other at once; larger groups are opened for the sets of smaller ones.
     alone = members.where("members = 1")
@@ -228,16 +227,38 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         members.alias("y"), F.expr(f"x.token = y.token and x.opens = y.grp and {_possible('x.n', 'y.n', percent)} and {_overlapping('x', 'y', percent)}")
     ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
     pairs = singles.unionByName(inside).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(similar_pairs(stored(pairs, "member-pairs"), sets, percent), "member-links")
+    more = _stored(similar_pairs(_stored(pairs, "member-pairs"), sets, percent), "member-links")
 
     found = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-    placed = classes.join(found, classes["set_id"] == found["node"], "left").select("set_id", "first_doc", F.coalesce("component", "set_id").alias("component"))
-    smallest = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    numbered = placed.join(smallest, "component").select("set_id", "component_id")
-    return profiles.join(numbered, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    placed = classes.join(found, classes["set_id"] == found["node"], "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("first").alias("first"))
+    numbered = placed.drop("first").join(smallest, "component").select("set_id", "first")
+    return profiles.join(numbered, "set_id", "left").select("row", "doc_id", "n_shingles", F.coalesce("first", place).alias("first"))
+
 
+def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest ``doc_id``."""
-    kept = jaccard_components(docs, **options).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    Two documents link when the Jaccard similarity of their sets of distinct
+    ``size``-word shingles is at least ``percent``. ``component_id`` is the
+    smallest ``doc_id`` reachable by links, itself included; it is null if all
+    of them are. A document without words (also a null text) links with
+    nothing. Every row counts as a document of its own: repeated rows link with
+    each other, and different texts under one ``doc_id`` are compared apart.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = row_components(_stored(rows, "numbered-texts"), size, percent)
+    return found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component: the one with the smallest ``doc_id``.
+
+    Of rows that repeat this ``doc_id`` within a component, one stays. A row
+    with a null ``doc_id`` stays if nothing with a ``doc_id`` is similar, and
+    no other such row was kept for its component. Rows without words all stay.
+    """
+    numbered = _stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered.select(F.col("_row").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    kept = row_components(rows, size, percent).where("row = first.row").select(F.col("row").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
