@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from vitrine.llm import jobs
-from vitrine.llm.language_id import codewords, fit_languages, identify_languages
+from vitrine.llm.language_id import codewords, fit_languages, identify_languages, train_languages
 from vitrine.llm.quality import fit_quality, score_quality
 from vitrine.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import data_dir
@@ -48,6 +48,15 @@ def test_languages_of_held_out_documents(spark):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in rows]) > 0.99
 
 
+def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
+    # Made-up texts; three of 3,003 are in the rare language.
+    words = {"de": "der hund und die katze", "en": "the dog with this cat", "fi": "koira ja kissa ovat"}
+    rows = [(k, f"{words[lang]} {k}", lang) for k, lang in enumerate(["de", "en"] * 1500 + ["fi"] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, train_languages(docs, sample=60)).where("lang <> lang_pred").count()
+    assert found == 0
+
+
 def test_swapped_group_names_hardly_move_a_score():
     # Made-up labelled sentences in which one group's name stands mostly in toxic ones.
     draw = random.Random(3)

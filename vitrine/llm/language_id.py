@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.features import LETTERS, bounded_sample, ngram_slots, number_words, sum_runs, text_groups, text_scorer
+from vitrine.llm.features import LETTERS, ngram_slots, number_words, sum_runs, text_groups, text_scorer
 
 BITS = 16
 LENGTHS = (2, 3, 4, 5)
@@ -95,10 +95,30 @@ def fit_languages(texts: list[bytes], languages: list[str]) -> LanguageModel:
     return LanguageModel(names, code, weights, np.log(accuracy / (1 - accuracy) + 1e-3) / np.log(999))
 
 
+def equal_share(counts: list[int], size: int) -> float:
+    """The most that each group may give so that all give at most ``size`` together."""
+    left = size
+    for k, count in enumerate(sorted(counts)):
+        share = left / (len(counts) - k)
+        if count > share:
+            return share
+        left -= count
+    return float(max(counts, default=0))
+
+
 def train_languages(docs: DataFrame, sample: int = 4_000) -> LanguageModel:
-    """Fit on at most about ``sample`` of the documents that have a ``lang``."""
+    """Fit on at most about ``sample`` of the documents that have a ``lang``.
+
+    Every language gives up to an equal share, so a rare one is learned from
+    all of its documents, however large the others are.
+    """
     labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    table = bounded_sample(labelled, "doc_id", sample).toArrow().sort_by("doc_id")
+    counts = [(r.lang, r.n) for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()]
+    share = equal_share([n for _, n in counts], sample)
+    # One row per language.
+    shares = F.broadcast(docs.sparkSession.createDataFrame([(lang, min(1.0, share / n)) for lang, n in counts], "lang string, share double"))
+    drawn = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    table = labelled.join(shares, "lang").where(drawn).select("doc_id", "text", "lang").toArrow().sort_by("doc_id")
     return fit_languages(table["text"].cast(pa.binary()).to_pylist(), table["lang"].to_pylist())
 
 
