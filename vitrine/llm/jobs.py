@@ -15,6 +15,7 @@ from vitrine.llm import decontamination, language_id, packing, quality, token_fi
 from vitrine.llm.embedding_dedup import embedding_components
 from vitrine.llm.features import fold
 from vitrine.llm.lm_scoring import score_texts
+from vitrine.llm.mixing import mix_sources
 from vitrine.llm.ngram_join import jaccard_components
 from vitrine.llm.tokens import default_tokenizer
 from vitrine.session import run_dir
@@ -88,3 +89,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0"
     scores = score_texts(TableFolder(spark, data_dir).documents, learns=f"not ({held_out})")
     return scores.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with fixed source weights takes."""
+    return mix_sources(TableFolder(spark, data_dir).documents)
