@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, language_id, packing, quality, token_files, toxicity
+from vitrine.llm import decontamination, language_id, lexical_search, packing, quality, token_files, toxicity
 from vitrine.llm.embedding_dedup import embedding_components
 from vitrine.llm.features import fold
 from vitrine.llm.lm_scoring import score_texts
@@ -94,3 +94,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with fixed source weights takes."""
     return mix_sources(TableFolder(spark, data_dir).documents)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    tables = TableFolder(spark, data_dir)
+    return lexical_search.search(lexical_search.build_index(tables.documents), tables.benchmark)
