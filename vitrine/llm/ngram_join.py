@@ -34,6 +34,7 @@ from vitrine.operators.components import connected_components
 from vitrine.llm.counters import add_segments, segments
 from vitrine.llm.shingles import running_shingles
 from vitrine.session import run_dir
+from vitrine.sources.fs import delete_own
 
 #: Counters that rank shingles by frequency; several shingles can share one.
 COUNTERS = 1 << 20
@@ -123,7 +124,9 @@ def rare_keys(docs: DataFrame, frequency: np.ndarray, size: int, percent: int) -
     rows.write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
     common = rows.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("token")
-    return rows.join(common, "token").distinct()
+    shared_keys = _stored(rows.join(common, "token").distinct(), "shared-keys")
+    delete_own(docs.sparkSession, path)
+    return shared_keys
 
 
 def _possible(a: str, b: str, percent: int) -> str:
@@ -184,13 +187,14 @@ def row_components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min(place).alias("first"), *(F.min(p).alias(p) for p in SKETCH))
 
-    keys = _stored(rare_keys(docs, frequency, size, percent), "shared-keys")
+    keys = rare_keys(docs, frequency, size, percent)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             yield pa.record_batch([batch.column("set_id"), pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())], names=["set_id", "shingles"])
 
-    wanted = keys.select("set_id").distinct().join(classes, "set_id").select("set_id", "first.row")
+    # Stored, so that Spark knows its size and moves the texts only if it is large.
+    wanted = _stored(keys.select("set_id").distinct().join(classes, "set_id").select("set_id", "first.row"), "wanted-sets")
     texts = docs.join(wanted, "row").select("set_id", "text")
     sets = _stored(texts.mapInArrow(shingle, "set_id long, shingles binary"), "shingle-sets")
 
