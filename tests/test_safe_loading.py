@@ -14,6 +14,7 @@ from tests.test_landing_stream import _arrive, _write
 from vitrine.config import CleaningConfig
 from vitrine.operators.cleaning import parse_prices
 from vitrine.plans import etl
+from vitrine.plans.recheck import recheck_listings
 from vitrine.sources import pages, snapshots
 from vitrine.sources.raw import read_raw_folder, union_snapshots
 from vitrine.sources.store import ListingStore
@@ -139,3 +140,26 @@ def test_columns_that_a_file_lacks_are_null(spark):
 def test_numeric_prices_keep_their_size(spark):
     row = parse_prices(spark.createDataFrame([(2999.0, "2.999,50")], "old_money double, new_money string")).first()
     assert (row.old_money, row.new_money) == (2999.0, 2999.5)
+
+def test_every_raw_file_name_is_read(spark, folder):
+    """Hidden names and pattern characters, by the folder load and by the stream's reader."""
+    raw = f"{folder}/raw"
+    os.makedirs(raw)
+    names = ["plain.jsonl", "_b.jsonl", ".c.jsonl", "c[1].jsonl", "d{2}.jsonl", "e*.jsonl", "f?.jsonl", "g h%20+.jsonl"]
+    for k, name in enumerate(names):
+        _write(raw, name, ROWS[: k + 1], 1)
+    report = etl.load_landing_folder(raw, ListingStore(spark, f"{folder}/store"), config=CONFIG).collect()
+    assert {r.source_file: (r.status, r.lines) for r in report} == {n: ("loaded", k + 1) for k, n in enumerate(names)}
+    files = spark.createDataFrame([(n,) for n in names], "source_file string")
+    read = L.lines_from_folder(spark, raw)(files).groupBy("source_file").agg(F.max("line_no").alias("n")).collect()
+    assert {r.source_file: r.n for r in read} == {n: k + 1 for k, n in enumerate(names)}
+
+
+def test_recheck_renews_the_json_copy(spark, folder):
+    store = ListingStore(spark, folder)
+    raw = f"{folder}/raw"
+    os.makedirs(raw)
+    _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)
+    etl.load_landing_folder(raw, store, config=CONFIG)
+    recheck_listings(store, config=CleaningConfig(price_min=3000.0, run_ts=RUN_TS))
+    assert store.read_jsonl().exceptAll(store.read_table()).isEmpty() and store.read_jsonl().count() == store.read_table().count()

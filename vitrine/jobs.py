@@ -28,6 +28,8 @@ from vitrine.operators import analytics as A
 from vitrine.operators import cleaning as C
 from vitrine.operators import display as D
 from vitrine.operators import market as K
+from vitrine.operators import prices as P
+from vitrine.operators import sales as S
 from vitrine.operators import views as V
 from vitrine.operators.numbering import positions_by_sort
 from vitrine.schema import CURATED_COLUMNS
@@ -466,12 +468,12 @@ def crawl_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _snapshot(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     from vitrine.session import run_dir
-    from vitrine.sources import snapshots as S
+    from vitrine.sources import snapshots
 
     t = _tables(spark, data_dir)
     root = f"{run_dir(spark, label)}/raw"
-    S.write_raw_snapshot(S.crawl_cards(t.search_pages, t.crawl_files), root)
-    return S.read_raw_snapshot(spark, root)
+    snapshots.write_raw_snapshot(snapshots.crawl_cards(t.search_pages, t.crawl_files), root)
+    return snapshots.read_raw_snapshot(spark, root)
 
 
 def write_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,14 +519,21 @@ def compare_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(clean_listings(spark, data_dir))
 
 
+def _cleaned_by_file(t: TableFolder) -> tuple[DataFrame, DataFrame]:
+    """The listings of every raw file cleaned by itself, and the files."""
+    files = R.raw_files(t.crawl_files)
+    lines = R.raw_lines(t.raw_listings, files)
+    return C.clean_listings(lines, _rules(t), _noise(t), FIXED_CONFIG, key=("source_file", *OFFER_KEY)), files
+
+
 def sales_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per file and brand, every raw file cleaned by itself."""
-    from vitrine.operators.sales import sales_between_crawls as sales
+    return S.sales_between_crawls(*_cleaned_by_file(_tables(spark, data_dir)))
 
-    t = _tables(spark, data_dir)
-    files = R.raw_files(t.crawl_files)
-    lines = R.raw_lines(t.raw_listings, files)
-    return sales(C.clean_listings(lines, _rules(t), _noise(t), FIXED_CONFIG, key=("source_file", *OFFER_KEY)), files)
+
+def price_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per brand after price cuts, next to sales at kept and raised prices."""
+    return S.price_cut_effect(*_cleaned_by_file(_tables(spark, data_dir)))
 
 
 def suggest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,3 +550,40 @@ def recheck_listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     store = _seeded_store(spark, t, "recheck_listings_table", manifest=False)
     return recheck_listings(store, _rules(t), _noise(t), FIXED_CONFIG)
+
+
+def _file_prices(t: TableFolder) -> DataFrame:
+    files = R.raw_files(t.crawl_files)
+    return P.file_prices(R.raw_lines(t.raw_listings, files), files)
+
+
+def price_at_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card of the stored pages with the price known when it was fetched."""
+    t = _tables(spark, data_dir)
+    return P.price_at_fetch(extract_listing_cards(spark, data_dir), t.search_pages, _file_prices(t))
+
+
+def verify_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crossed-out price checked against the listing's earlier prices."""
+    return P.verify_discounts(_file_prices(_tables(spark, data_dir)))
+
+
+def price_by_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each brand asks for the same memory and storage size."""
+    from vitrine.operators.configurations import price_by_configuration as compare
+
+    return compare(_listings(_tables(spark, data_dir)))
+
+
+def audit_noise_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accessory term drops from the raw lines."""
+    t = _tables(spark, data_dir)
+    return C.audit_noise_terms(_batch(t), _rules(t), _noise(t), FIXED_CONFIG)
+
+
+def discount_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deeper discounts go with higher demand, per brand and overall."""
+    from vitrine.operators.correlation import rank_correlation
+
+    frame = _filtered(spark, data_dir).withColumn("level", M.level_order("sales_estimate"))
+    return rank_correlation(frame, "brand", "discount_pct", "level")

@@ -206,3 +206,33 @@ def parse_quality_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.select("source_file").join(counts, "source_file", "left").select(
         "source_file", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in measures]
     )
+
+
+def audit_noise_terms(
+    lines: DataFrame,
+    rules: BrandRules | DataFrame | None = None,
+    noise: NoiseTerms | DataFrame | None = None,
+    config: CleaningConfig | None = None,
+) -> DataFrame:
+    """What each accessory term costs: the listings that it drops, alone or with others.
+
+    Candidates are the listings that cleaning would keep without any term.
+    ``dropped_alone`` counts those that would come back if only this term were
+    removed. Terms that drop nothing are reported too.
+    """
+    noise = noise_from(noise)
+    terms = [t for t in dict.fromkeys(noise.terms) if t]
+    candidates = clean_listings(lines, rules, NoiseTerms(()), config).select("name", "new_money")
+    held = F.array_compact(F.array(*(F.when(NoiseTerms((t,)).matches("name"), F.lit(t)) for t in terms), F.lit(None).cast("string")))
+    # Most names hold no term at all, which one expression tells for all terms.
+    found = candidates.select("new_money", F.when(noise.matches("name"), held).otherwise(F.array().cast("array<string>")).alias("held"))
+    # Every candidate also counts once under no term, which gives their number.
+    each = found.select("new_money", (F.size("held") == 1).alias("alone"), F.explode(F.array_append("held", F.lit(None).cast("string"))).alias("term"))
+    sums = each.groupBy("term").agg(F.count("*").alias("dropped"), F.count_if("alone").alias("dropped_alone"), F.median("new_money").alias("median_price"))
+    listed = lines.sparkSession.createDataFrame([(t,) for t in [*dict.fromkeys(noise.terms), None]], "term string").withColumnRenamed("term", "_term")
+    counted = listed.join(sums, F.col("_term").eqNullSafe(F.col("term")), "left")
+    everyone = F.max(F.when(F.col("_term").isNull(), F.col("dropped"))).over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    share = F.coalesce(F.try_divide(100.0 * F.col("dropped"), everyone), F.lit(0.0))
+    return counted.withColumn("dropped_pct", share).where("_term is not null").select(
+        F.col("_term").alias("term"), F.coalesce("dropped", F.lit(0)).alias("dropped"), F.coalesce("dropped_alone", F.lit(0)).alias("dropped_alone"), "dropped_pct", "median_price"
+    )

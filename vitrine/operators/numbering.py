@@ -86,3 +86,19 @@ def positions_by_sort(df: DataFrame, order: list, out_col: str = "pos") -> DataF
         .withColumn(out_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
         .drop("_pid", "_mid", "_first", "_n", "_offset")
     )
+
+
+def running_totals(df: DataFrame, order: list[str], amount: str, out_col: str) -> DataFrame:
+    """``df`` with the sum of ``amount`` over all rows before each, in a total order.
+
+    ``order`` names columns that no two rows share all of. Rows are split into
+    ranges of this order; each range is summed by itself and shifted by the
+    totals of the ranges before it, of which there is one number per partition.
+    """
+    work_dir(df.sparkSession)
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.groupBy("_range").agg(F.sum(amount).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_shift"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranges.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    return summed.join(F.broadcast(shifts), "_range").withColumn(out_col, F.col("_shift") + F.col("_inside")).drop("_range", "_shift", "_inside")

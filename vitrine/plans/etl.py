@@ -17,9 +17,9 @@ from vitrine.config import OFFER_KEY, CleaningConfig
 from vitrine.functions.rules import BrandRules, NoiseTerms
 from vitrine.operators.cleaning import clean_listings
 from vitrine.operators.views import register_views
-from vitrine.sources.raw import list_folder, raw_files, raw_lines, read_raw_folder, require_raw_files, select_new_files
+from vitrine.sources.raw import list_folder, raw_files, raw_lines, read_raw_files, require_raw_files, select_new_files
 from vitrine.sources.store import ListingStore
-from vitrine.schema import CURATED_COLUMNS, RAW_LINE
+from vitrine.schema import CURATED_COLUMNS
 
 REPLACE = "replace"
 ACCUMULATE = "accumulate"
@@ -116,8 +116,7 @@ def load_landing_folder(
     spark = store.spark
     files = spark.read.parquet(store.stage_frame(list_folder(spark, folder)))
     new = spark.read.parquet(store.stage_frame(select_new_files(files, store.read_manifest())))
-    paths = [r.path for r in new.select("path").collect()]  # Spark takes the files to open by name
-    lines = read_raw_folder(spark, paths) if paths else spark.createDataFrame([], RAW_LINE)
+    lines = read_raw_files(spark, folder, [r.source_file for r in new.select("source_file").collect()])
     result = run_etl(files, lines, store, rules, noise, config, mode)
 
     read = lines.groupBy("source_file").agg(F.count("*").alias("lines"))

@@ -23,7 +23,7 @@ def recheck_listings(
 
     Returns every row, healed, with its ``problem``: ``repeated`` (the same
     load has a later row of the offer), ``accessory``, ``price`` or ``brand``;
-    NULL for a sound row. Sound rows become the new table. The others go to the
+    NULL for a sound row. Sound rows become the new table and its JSON copy. The others go to the
     store's ``quarantine`` folder, by the table version they were taken from.
     If a load finishes meanwhile, its table is rechecked instead.
     """
@@ -45,5 +45,7 @@ def recheck_listings(
         checked = store.spark.read.parquet(store.stage_frame(checked))
         checked.where("problem is not null").write.mode("overwrite").parquet(f"{store.root}/quarantine/version={version}")
         if store.publish(store.stage(checked.where("problem is null")), after=version):
-            register_views(store.read_table())
+            table = store.read_table()
+            register_views(table)
+            store.write_jsonl(table)
             return checked

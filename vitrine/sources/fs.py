@@ -71,3 +71,11 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the files in ``path`` (empty when it does not exist)."""
     p, fs = _fs(spark, path)
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
+def copy_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file; its folder is made if need be."""
+    sp, fs = _fs(spark, src)
+    dp, target = _fs(spark, dst)
+    if not spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, sp, target, dp, False, spark.sparkContext._jsc.hadoopConfiguration()):
+        raise OSError(f"could not copy {src} to {dst}")

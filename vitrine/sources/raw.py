@@ -8,11 +8,13 @@ files (:func:`raw_lines`) or straight from a landing folder of JSON-lines files
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.config import RAW_FIELDS
-from vitrine.session import work_dir
+from vitrine.session import run_dir, work_dir
 from vitrine.sources import fs
 from vitrine.schema import RAW_LINE, RAW_RECORD
 
@@ -115,7 +117,9 @@ def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     reader = spark.read.schema(RAW_RECORD).option("mode", "FAILFAST").option("encoding", "UTF-8")
     loaded = reader.json(paths)
-    name = F.col("source_file") if "source_file" in loaded.columns else F.col("_metadata.file_name")
+    # Spark gives file names as parts of a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("source_file") if "source_file" in loaded.columns else file_name
     scanned = loaded.select(
         *RAW_FIELDS,
         name.alias("source_file"),
@@ -139,6 +143,26 @@ def read_raw_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_raw_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The lines of the named JSON-lines files of a folder, whatever their names.
+
+    Spark takes paths as patterns, so these are escaped. It also skips names
+    that start with ``_`` or ``.``; such files are read from a copy in the work
+    folder. A file that does not exist is an error.
+    """
+    root, copies = folder.rstrip("/"), run_dir(spark, "raw-files")
+    plain = [re.sub(r"([\\\[\]{}*?])", r"\\\1", f"{root}/{n}") for n in names if n[0] not in "._"]
+    skipped = [n for n in names if n[0] in "._"]
+    for i, name in enumerate(skipped):
+        fs.copy_file(spark, f"{root}/{name}", f"{copies}/{i}/copy.jsonl")
+    frames = [read_raw_folder(spark, plain)] if plain else []
+    frames += [read_raw_folder(spark, f"{copies}/{i}").withColumn("source_file", F.lit(name)) for i, name in enumerate(skipped)]
+    out = spark.createDataFrame([], RAW_LINE)
+    for frame in frames:
+        out = out.unionByName(frame)
+    return out
+
+
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
     """All files of a landing folder (``source_file``, ``path``), empty ones too; none is opened."""
     root = path.rstrip("/")

@@ -28,9 +28,9 @@ from vitrine.config import CleaningConfig
 from vitrine.functions.rules import BrandRules, NoiseTerms, noise_from, rules_from
 from vitrine.operators.cleaning import clean_listings
 from vitrine.operators.market import prepare_market
-from vitrine.schema import CURATED, CURATED_COLUMNS, RAW_LINE
+from vitrine.schema import CURATED, CURATED_COLUMNS
 from vitrine.sources import fs
-from vitrine.sources.raw import RAW_SUFFIX, read_raw_folder
+from vitrine.sources.raw import RAW_SUFFIX, read_raw_files
 from vitrine.sources.store import ListingStore
 
 ARRIVAL = T.StructType([
@@ -200,13 +200,8 @@ def lines_from_folder(spark: SparkSession, folder: str) -> Callable[[DataFrame],
     only those files are read. A file that is not there fails the batch, which
     the next run of the stream repeats, so no file is taken for loaded unread.
     """
-    root = folder.rstrip("/")
 
     def lines_of(files: DataFrame) -> DataFrame:
-        names = [r.source_file for r in files.select("source_file").distinct().collect()]
-        paths = [f"{root}/{n}" for n in names]
-        if not paths:
-            return spark.createDataFrame([], RAW_LINE)
-        return read_raw_folder(spark, paths)
+        return read_raw_files(spark, folder, [r.source_file for r in files.select("source_file").distinct().collect()])
 
     return lines_of

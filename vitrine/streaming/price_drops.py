@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.parsing import parse_brl_price
+from vitrine.operators.prices import file_prices
 from vitrine.sources import fs
 from vitrine.sources.raw import raw_files
 from vitrine.streaming.landing import ARRIVAL
@@ -23,15 +23,6 @@ DROP = "listing string, source_file string, previous_file string, previous_price
 REMEMBERED = "listing string, source_file string, crawled_at timestamp_ntz, landed_at timestamp_ntz, price double"
 
 
-def file_prices(lines: DataFrame, files: DataFrame, price_min: float, price_max: float) -> DataFrame:
-    """The last plausible price of each listing in each file; listings are links without parameters."""
-    price = parse_brl_price("new_money")
-    rows = lines.select("source_file", "line_no", F.substring_index("url", "?", 1).alias("listing"), price.alias("price"))
-    rows = rows.where(F.col("listing").isNotNull() & F.col("price").between(price_min, price_max))
-    last = rows.groupBy("source_file", "listing").agg(F.max_by("price", "line_no").alias("price"))
-    return last.join(files.select("source_file", "crawled_at", "landed_at"), "source_file").select("listing", "source_file", "crawled_at", "landed_at", "price")
-
-
 def follow_prices(remembered: DataFrame, arrived: DataFrame) -> DataFrame:
     """Remembered and arrived prices in landing order, each with the one before it.
 
@@ -69,7 +60,7 @@ def watch_price_drops(
         before = f"{root}/prices/batch={batch_id - 1}"
         remembered = spark.read.schema(REMEMBERED).parquet(before) if batch_id else spark.createDataFrame([], REMEMBERED)
         followed = f"{root}/followed/batch={batch_id}"
-        follow_prices(remembered, file_prices(lines_of(files), files, price_min, price_max)).write.mode("overwrite").parquet(followed)
+        follow_prices(remembered, file_prices(lines_of(files), files, price_min, price_max).drop("old_price")).write.mode("overwrite").parquet(followed)
         prices = spark.read.parquet(followed)
         drop = 100 * (F.col("previous_price") - F.col("price")) / F.col("previous_price")
         drops = prices.where("new and previous_price is not null").withColumn("drop_pct", drop).where(F.col("drop_pct") >= min_drop_pct)
