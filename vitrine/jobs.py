@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.config import OFFER_KEY, CleaningConfig, MarketFilter
@@ -587,3 +587,18 @@ def discount_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
     frame = _filtered(spark, data_dir).withColumn("level", M.level_order("sales_estimate"))
     return rank_correlation(frame, "brand", "discount_pct", "level")
+
+
+def refresh_views_by_change(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """The summary views of the current offers, refreshed in ten steps from the changes of some loads each."""
+    from vitrine.plans.view_refresh import SummaryViews, offer_changes
+    from vitrine.session import run_dir
+
+    root = run_dir(spark, "refresh_views_by_change")
+    changes = offer_changes(_listings(_tables(spark, data_dir)))
+    order = changes.select("load").distinct().withColumn("step", F.ntile(steps).over(Window.orderBy("load")))
+    changes.join(order, "load").write.partitionBy("step").parquet(f"{root}/changes")
+    views = SummaryViews(spark, f"{root}/views")
+    for step in range(1, steps + 1):
+        views.refresh(spark.read.parquet(f"{root}/changes").where(F.col("step") == step))
+    return views.summary()
