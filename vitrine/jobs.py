@@ -602,3 +602,41 @@ def refresh_views_by_change(spark: SparkSession, data_dir: str, steps: int = 10)
     for step in range(1, steps + 1):
         views.refresh(spark.read.parquet(f"{root}/changes").where(F.col("step") == step))
     return views.summary()
+
+
+EXAMPLE_SEARCHES = ("notebook gamer 16gb", "macbook air m2", "concordia c5", "lenovo ideapad linux")
+
+
+def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored listings' titles and search them for some texts."""
+    from vitrine.operators.title_search import build_title_index, search_titles
+    from vitrine.session import run_dir
+
+    path = run_dir(spark, "title-index")
+    build_title_index(_listings(_tables(spark, data_dir)), path)
+    return search_titles(spark, path, EXAMPLE_SEARCHES)
+
+
+def separate_accessories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every titled raw line judged by the accessory terms and by a learned model."""
+    from vitrine.operators.title_classes import separate_accessories as separate
+
+    t = _tables(spark, data_dir)
+    return separate(R.raw_files(t.raw_listings), _noise(t))
+
+
+def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of constant price of every listing in the raw files."""
+    from vitrine.operators.price_periods import price_periods as periods
+
+    return periods(_file_prices(_tables(spark, data_dir)))
+
+
+def distinct_offers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct offers per month and so far, from one stored sketch per load."""
+    from vitrine.operators.price_periods import distinct_offers, offer_sketches
+    from vitrine.session import run_dir
+
+    path = run_dir(spark, "offer-sketches")
+    offer_sketches(_listings(_tables(spark, data_dir))).write.parquet(path)
+    return distinct_offers(spark.read.parquet(path), "month")
