@@ -38,6 +38,8 @@ from vitrine.sources.fs import delete_own
 
 #: Counters that rank shingles by frequency; several shingles can share one.
 COUNTERS = 1 << 20
+#: Row numbers are sent to every task up to this many (some 16 bytes each).
+BROADCAST_ROWS = 1_000_000
 #: A parity sketch has this many columns of 64 bits.
 SKETCH = [f"p{i}" for i in range(8)]
 
@@ -66,6 +68,14 @@ def _stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _light(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` of a few numbers, to be sent to every task if they are not many.
+
+    Texts joined with them then stay where they are. More rows than that are joined by a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def profile_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     """Size, set number and sketch of every row, and how frequent shingles are.
 
@@ -193,9 +203,8 @@ def row_components(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in slices(batches, "text", 4 << 20):
             yield pa.record_batch([batch.column("set_id"), pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())], names=["set_id", "shingles"])
 
-    # Stored, so that Spark knows its size and moves the texts only if it is large.
     wanted = _stored(keys.select("set_id").distinct().join(classes, "set_id").select("set_id", "first.row"), "wanted-sets")
-    texts = docs.join(wanted, "row").select("set_id", "text")
+    texts = docs.join(_light(wanted), "row").select("set_id", "text")
     sets = _stored(texts.mapInArrow(shingle, "set_id long, shingles binary"), "shingle-sets")
 
     # Groups: every set against the leader of each of its keys.
@@ -265,4 +274,4 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     numbered = _stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     rows = numbered.select(F.col("_row").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     kept = row_components(rows, size, percent).where("row = first.row").select(F.col("row").alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    return numbered.join(_light(_stored(kept, "kept-rows")), "_row", "left_semi").select(docs.columns)
