@@ -71,7 +71,7 @@ def _stored(rows: DataFrame, label: str) -> DataFrame:
 def _light(rows: DataFrame) -> DataFrame:
     """Stored ``rows`` of a few numbers, to be sent to every task if they are not many.
 
-    Texts joined with them then stay where they are. More rows than that are joined by a shuffle.
+    Texts or sets joined with them then stay where they are. More rows than that are joined by a shuffle.
     """
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
@@ -164,7 +164,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     part = F.pmod(F.xxhash64("b"), F.col("parts")).cast("int")
     others = pairs.join(counts, "a").select("a", part.alias("part"), "b")
     heads = counts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"))
-    wanted = heads.unionByName(others).withColumn("set_id", F.coalesce("b", "a"))
+    wanted = _stored(heads.unionByName(others).withColumn("set_id", F.coalesce("b", "a")), "pair-sides")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, dtype=np.uint64)
@@ -181,7 +181,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             if found:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
-    rows = wanted.join(sets, "set_id").select("a", "part", "b", "shingles")
+    rows = sets.join(_light(wanted), "set_id").select("a", "part", "b", "shingles")
     return rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()).mapInArrow(compare, "a long, b long")
 
 
