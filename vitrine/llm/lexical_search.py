@@ -41,7 +41,7 @@ FREQUENT, CENTRES = 128, 32
 #: Blocks opened for each query before its first threshold is known.
 FIRST = 4
 #: Blocks searched at a time.
-TOGETHER = 512
+TOGETHER = 64
 #: Queries are searched in groups of about this many distinct terms.
 GROUP_TERMS = 1 << 20
 
