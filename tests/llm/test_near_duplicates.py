@@ -95,10 +95,10 @@ def test_items_inside_documents_equal_brute_force(spark):
         texts[len(texts)] = " ".join(text[:at] + item + text[at:])
     expected = set()
     for i, t in texts.items():
-        own = shingles(t, 5)
         for k, item in items.items():
-            wanted = shingles(item, 5)
-            if wanted and len(wanted & own) >= 0.8 * len(wanted):
+            size = min(5, len((item or "").split()))
+            own, wanted = ({tuple(w[j : j + size]) for j in range(len(w) - size + 1)} for w in ((t or "").split(), (item or "").split()))
+            if size and len(wanted & own) >= 0.8 * len(wanted):
                 expected.add((i, k))
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, item_id int")
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
@@ -108,6 +108,19 @@ def test_items_inside_documents_equal_brute_force(spark):
     assert len(expected) > 30
 
 
+def test_contaminated_rows_go_whatever_their_doc_id(spark):
+    # Made-up rows: no doc_id, and a clean text under the doc_id of a contaminated one.
+    rows = [(None, "x y what is the time z", "a"), (1, "So WHAT is the time", "b"), (1, "what is a clean text", "c"), (None, None, "d"), (2, "time", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
+    items = spark.createDataFrame([(7, "What is the time")], "item_id long, text string")
+    assert {r.item_id for r in drop_contaminated(docs, items).collect()} == {"c", "d", "e"}
+
+
+def test_own_columns_are_left_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "x", "y"), (2, "a b c d e f", "z", "y")], "doc_id long, text string, row string, ROW_ string")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "a b c d e f", "x", "y")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")

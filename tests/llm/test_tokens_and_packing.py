@@ -15,23 +15,23 @@ from vitrine.llm.tokens import Encoder, default_tokenizer
 from vitrine.session import run_dir
 
 VOCABULARY = Path(default_tokenizer()).read_text(encoding="utf-8")
-#: Made up for the test: odd white space, clashing columns, nulls, repeated rows.
+#: Made up for the test: odd white space, special tokens, clashing columns, nulls, repeated rows, a long text.
 ROWS = [
     (3, "The quick  brown\n\n\nfox, can't.", 7), (1, None, None), (2, "", 1), (5, "word " * 3000, 0),
     (5, "word " * 3000, 0), (4, " \t<|endoftext|>\r\n é漢 ", 2), (None, "no number", 3), (9, "a\n\n b", 4),
+    (10, "one<|endoftext|> two <|endoftext|>", 5), (11, "A longer text, of 300 kilobytes.\n" * 9000, 6),
 ]
 
 
 @pytest.fixture(scope="module")
 def reference():
     tokenizer = Tokenizer.from_str(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoder_equals_the_tokenizer_on_odd_white_space(reference):
     encode, draw = Encoder(VOCABULARY).encode, random.Random(4)
-    parts = ["a", "ab", " ", " ", "\n", "\n\n", "\t", "'s", "1", "é", "\x1c", "\x85", "\xa0", "!", ".", ",", "漢", "'"]
+    parts = ["a", "ab", " ", " ", "\n", "\n\n", "\t", "'s", "1", "é", "\x1c", "\x85", "\xa0", "!", ".", ",", "漢", "'", "<|endoftext|>"]
     for _ in range(5000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
         assert np.frombuffer(encode(text), "<u4").tolist() == reference(text), repr(text)
@@ -39,8 +39,8 @@ def test_encoder_equals_the_tokenizer_on_odd_white_space(reference):
 
 def test_pieces_hold_every_id_once_and_sequences_are_full(spark, reference):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, part int").repartition(3)
-    pieces = packing.pack_documents(docs, VOCABULARY, end_id=1, length=64)
-    rows = sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset))
+    sequences = packing.pack_documents(docs, VOCABULARY, end_id=1, length=64)
+    rows = sorted(packing.read_pieces(sequences).collect(), key=lambda r: (r.sequence_id, r.offset))
     at = 0
     for r in rows:
         assert r.sequence_id * 64 + r.offset == at and len(r.ids) == 4 * r.length > 0
@@ -53,7 +53,8 @@ def test_pieces_hold_every_id_once_and_sequences_are_full(spark, reference):
             got.append(tuple(doc))
             doc = []
     assert sorted(got) == sorted(tuple([*reference(t), 1]) for _, t, _ in ROWS)
-    full = packing.assemble_sequences(pieces, 64).orderBy("sequence_id").collect()
+    full = sequences.orderBy("sequence_id").collect()
+    assert [r.sequence_id for r in full] == list(range(len(full))) and sum(r.n_tokens for r in full) == at
     assert b"".join(bytes(r.ids) for r in full)[: 4 * at] == b"".join(bytes(r.ids) for r in rows)
     assert all(len(r.ids) == 4 * 64 for r in full[:-1])
 

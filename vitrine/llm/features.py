@@ -95,6 +95,14 @@ def text_scorer(score: Callable[[list[bytes]], np.ndarray], max_bytes: int = 4 <
     return F.arrow_udf(run, "array<double>").asNondeterministic()
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` has it in any case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold(key: str, folds: int) -> Column:
     """A fixed fold number of each row: the CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

@@ -25,8 +25,8 @@ from vitrine.sources.tables import TableFolder
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into sequences of 2048 ids, with a checksum per piece."""
     vocabulary = Path(default_tokenizer()).read_text(encoding="utf-8")
-    pieces = packing.pack_documents(TableFolder(spark, data_dir).documents, vocabulary)
-    return pieces.select(
+    sequences = packing.pack_documents(TableFolder(spark, data_dir).documents, vocabulary)
+    return packing.read_pieces(sequences).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.features import LETTERS, ngram_slots, number_words, sum_runs, text_groups, text_scorer
+from vitrine.llm.features import LETTERS, free_name, ngram_slots, number_words, sum_runs, text_groups, text_scorer
 
 BITS = 16
 LENGTHS = (2, 3, 4, 5)
@@ -127,15 +127,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, out: str = "lang_p
 
     A text that is null or has no letter is ``und`` with score 0. The score is
     the best language's share of certainty; below ``certain`` the text is
-    ambiguous.
+    ambiguous. Columns of ``docs`` with one of the three names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     found = text_scorer(lambda texts: shared.value.score(texts))("text")
     names = F.array(*[F.lit(name) for name in model.languages])
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    scored = docs.withColumn("_found", found)
+    name = free_name(docs, "found")
+    scored = docs.withColumn(name, found)
     return scored.withColumns({
-        out: F.when(known, names[F.col("_found")[0].cast("int")]).otherwise(UNKNOWN),
-        f"{out}_score": F.when(known, F.col("_found")[1]).otherwise(0.0),
-        f"{out}_ambiguous": known & (F.col("_found")[1] < certain),
-    }).drop("_found")
+        out: F.when(known, names[F.col(name)[0].cast("int")]).otherwise(UNKNOWN),
+        f"{out}_score": F.when(known, F.col(name)[1]).otherwise(0.0),
+        f"{out}_ambiguous": known & (F.col(name)[1] < certain),
+    }).drop(name)

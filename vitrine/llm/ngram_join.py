@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.batches import slices, text_bytes
 from vitrine.operators.components import connected_components
 from vitrine.llm.counters import add_segments, segments
+from vitrine.llm.features import free_name
 from vitrine.llm.shingles import running_shingles
 from vitrine.session import run_dir
 from vitrine.sources.fs import delete_own
@@ -271,7 +272,8 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     with a null ``doc_id`` stays if nothing with a ``doc_id`` is similar, and
     no other such row was kept for its component. Rows without words all stay.
     """
-    numbered = _stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    rows = numbered.select(F.col("_row").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    kept = row_components(rows, size, percent).where("row = first.row").select(F.col("row").alias("_row"))
-    return numbered.join(_light(_stored(kept, "kept-rows")), "_row", "left_semi").select(docs.columns)
+    name = free_name(docs, "row")
+    numbered = _stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered.select(F.col(name).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    kept = row_components(rows, size, percent).where("row = first.row").select(F.col("row").alias(name))
+    return numbered.join(_light(_stored(kept, "kept-rows")), name, "left_semi").select(docs.columns)

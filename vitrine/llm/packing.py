@@ -3,7 +3,9 @@
 The first pass encodes every document once and writes its ids together with
 the count of ids before it in its partition. The partition totals, summed up,
 give each document's global offset. The second pass cuts the stream of ids at
-every multiple of the sequence length. Only the last sequence can need padding.
+every multiple of the sequence length. Only the sequences at the borders of
+partitions are put together from several records, and only the last sequence
+can need padding.
 """
 
 from __future__ import annotations
@@ -22,7 +24,12 @@ from vitrine.llm.tokens import encoder
 from vitrine.session import run_dir
 
 ENCODED = "part int, doc_id long, before long, n_tokens long, ids binary"
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
+SEQUENCE = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{', '.join(f'{c}: long' for c in PIECE)}>>"
+ARROW_SEQUENCE = pa.schema([
+    ("sequence_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()),
+    ("pieces", pa.list_(pa.struct([(c, pa.int64()) for c in PIECE]))),
+])
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
@@ -58,62 +65,87 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataF
     return docs.sparkSession.read.schema(ENCODED).parquet(path)
 
 
-def cut_pieces(encoded: DataFrame, length: int = 2048) -> DataFrame:
-    """The pieces of documents that fill sequences of ``length`` ids.
+def fill_sequences(encoded: DataFrame, length: int = 2048) -> DataFrame:
+    """Write the stream of ids cut at every multiple of ``length``, and read it back.
 
-    A piece has its place in the document (``start``) and in its sequence
-    (``sequence_id``, ``offset``). A document that crosses the end of a
-    sequence gives one piece on either side; every id lies in one piece.
+    Documents lie in a part in the order of the stream, so a task fills whole
+    sequences by itself. A sequence that goes on in another part gives a
+    boundary record on either side: a row with fewer than ``length`` ids.
     """
     totals = encoded.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     placed = add_part_base(encoded, totals, "part", "total", "base")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
-            first = batch.column("first").to_numpy()
-            size = batch.column("n_tokens").to_numpy()
-            pieces = (first + size - 1) // length - first // length + 1
-            row = np.repeat(np.arange(len(first)), pieces)
-            nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            sequence = first[row] // length + nth
-            begin = np.maximum(first[row], sequence * length)
-            end = np.minimum(first[row] + size[row], (sequence + 1) * length)
-            start = begin - first[row]
-            texts = batch.column("ids").to_pylist()
-            ids = [texts[r][4 * a : 4 * b] for r, a, b in zip(row.tolist(), start.tolist(), (end - first[row]).tolist())]
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(end - begin),
-                    pa.array(size[row]), pa.array(sequence), pa.array(begin - sequence * length),
-                    pa.array(ids, type=pa.binary()),
-                ],
-                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
-            )
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        pieces: list[dict] = []
+        parts: list[bytes] = []
+        sequence = filled = -1
+
+        def close() -> None:
+            if pieces:
+                rows.append((sequence, sum(p["length"] for p in pieces), b"".join(parts), list(pieces)))
+            pieces.clear()
+            parts.clear()
 
+        def flush() -> pa.RecordBatch:
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), ARROW_SEQUENCE.types)]
+            rows.clear()
+            return pa.record_batch(columns, schema=ARROW_SEQUENCE)
+
+        for batch in slices(batches, "ids"):
+            for doc_id, first, size, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "first", "n_tokens", "ids"))):
+                start = 0
+                while start < size:
+                    number, offset = divmod(first + start, length)
+                    if (number, offset) != (sequence, filled):
+                        close()
+                        sequence = number
+                    taken = min(size - start, length - offset)
+                    parts.append(ids[4 * start : 4 * (start + taken)])
+                    pieces.append({"doc_id": doc_id, "start": start, "length": taken, "doc_tokens": size, "offset": offset})
+                    start, filled = start + taken, offset + taken
+                    if len(rows) >= 512:
+                        yield flush()
+        close()
+        if rows:
+            yield flush()
+
+    path = run_dir(encoded.sparkSession, "sequences")
     placed = placed.select("doc_id", (F.col("base") + F.col("before")).alias("first"), "n_tokens", "ids")
-    return placed.mapInArrow(cut, PIECES)
+    placed.mapInArrow(fill, SEQUENCE).write.option("compression", "zstd").parquet(path)
+    return encoded.sparkSession.read.schema(SEQUENCE).parquet(path)
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, length: int = 2048) -> DataFrame:
-    """The pieces of all documents, packed into sequences of ``length`` ids.
+def join_boundaries(filled: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Whole sequences: boundary records joined, the last sequence padded.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. An empty
-    table gives no pieces.
+    The last one is padded with ``pad_id`` to ``length`` ids, unless its size
+    is a power of two. ``n_tokens`` doesn't count the padding.
     """
-    return cut_pieces(encode_documents(docs, tokenizer_json, end_id), length)
+    pad = np.array([pad_id], dtype="<u4").tobytes()
+    record = F.struct(F.col("pieces")[0]["offset"].alias("offset"), F.hex("ids").alias("ids"), "pieces")
+    joined = filled.where(F.col("n_tokens") < length).groupBy("sequence_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.array_sort(F.collect_list(record)).alias("records")
+    )
+    missing = F.when(F.expr("bit_count(n_tokens) = 1"), 0).otherwise(F.lit(length) - F.col("n_tokens"))
+    ids = F.concat(F.concat_ws("", "records.ids"), F.repeat(F.lit(pad.hex()), missing.cast("int")))
+    rest = joined.select("sequence_id", "n_tokens", F.unhex(ids).alias("ids"), F.flatten("records.pieces").alias("pieces"))
+    return filled.where(F.col("n_tokens") == length).unionByName(rest)
 
 
-def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids`` and ``n_tokens``.
+def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, length: int = 2048) -> DataFrame:
+    """All documents packed into sequences of ``length`` ids, one row each.
 
-    Pieces join in the order of their offsets. A sequence holds ``length`` ids
-    at most, so no group is large. The last one is padded with ``pad_id``
-    unless its size is a power of two.
+    ``ids`` holds a sequence as little-endian unsigned 32-bit integers, and
+    ``pieces`` tells which part of which document lies where in it. ``docs``
+    has ``doc_id`` and ``text``; other columns are ignored. An empty table gives
+    no sequences.
     """
-    pad = np.array([pad_id], dtype="<u4").tobytes()
-    ordered = F.array_sort(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
-    joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("parts"))
-    ids = F.unhex(F.concat_ws("", F.transform("parts", lambda p: p["ids"])))
-    missing = F.when(F.expr("bit_count(n_tokens) = 1"), 0).otherwise(F.lit(length) - F.col("n_tokens"))
-    padding = F.unhex(F.repeat(F.lit(pad.hex()), missing.cast("int")))
-    return joined.select("sequence_id", F.concat(ids, padding).alias("ids"), "n_tokens")
+    return join_boundaries(fill_sequences(encode_documents(docs, tokenizer_json, end_id), length), length)
+
+
+def read_pieces(sequences: DataFrame) -> DataFrame:
+    """The pieces of documents in sequences, one row each, with their ``ids``."""
+    rows = sequences.select("sequence_id", F.col("ids").alias("all"), F.explode("pieces").alias("piece"))
+    ids = F.expr("substring(all, cast(4 * piece.offset + 1 as int), cast(4 * piece.length as int))")
+    return rows.select("piece.doc_id", "piece.start", "piece.length", "piece.doc_tokens", "sequence_id", "piece.offset", ids.alias("ids"))

@@ -15,27 +15,26 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """The hash of every word of each text, A-Z in lower case. ASCII white space separates words."""
+    flat, sizes, words = number_words([t.lower() for t in texts])
+    values = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))[flat]
+    return np.split(values, np.cumsum(sizes)[:-1]) if texts else []
+
+
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of all runs of ``size`` words (at most five) of one text, given its word hashes."""
+    count = max(0, len(words) - size + 1)
+    joined = np.full(count, size, dtype=np.uint64)
+    for k in range(size):
+        joined += words[k : k + count] * FACTORS[k]
+    return _mix(joined)
+
+
 def running_shingles(texts: list[bytes], size: int) -> list[np.ndarray]:
     """Each text's shingle hashes in reading order.
 
-    A shingle is ``size`` consecutive words (at most five). Words are separated by ASCII white
-    space, A-Z in lower case. A text with fewer words is one shingle; a text
-    without words has none.
+    A shingle is ``size`` consecutive words. A text with fewer words is one
+    shingle; a text without words has none.
     """
-    flat, sizes, words = number_words([t.lower() for t in texts])
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
-    values = hashes[flat]
-    count = max(0, len(values) - size + 1)
-    joined = np.zeros(count, dtype=np.uint64)
-    for k in range(size):
-        joined += values[k : k + count] * FACTORS[k]
-    joined = _mix(joined)
-    out, at = [], 0
-    for n in sizes.tolist():
-        if n >= size:
-            out.append(joined[at : at + n - size + 1])
-        else:
-            short = (values[at : at + n] * FACTORS[:n]).sum(keepdims=True, dtype=np.uint64) + np.uint64(n)
-            out.append(_mix(short)[: min(n, 1)])
-        at += n
-    return out
+    return [word_runs(words, max(1, min(size, len(words)))) for words in word_hashes(texts)]

@@ -41,8 +41,8 @@ class Encoder(dict):
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
     The mapping itself holds the ids of words that follow one space (key: the
-    word) or one line break (key: the break and the word). Strings of special
-    tokens inside a text are ordinary text.
+    word) or one line break (key: the break and the word). The name of a special
+    token inside a text becomes that token, as the tokenizer does by default.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -52,8 +52,9 @@ class Encoder(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        model = json.loads(tokenizer_json)["model"]
+        settings = json.loads(tokenizer_json)
+        self._added = [token["content"] for token in settings.get("added_tokens") or ()]
+        model = settings["model"]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         # The words that get here are rare ones, for which the model's own cache only costs time.
         self._word_ids = BPE(vocab=model["vocab"], merges=merges, cache_capacity=0).tokenize
@@ -84,6 +85,8 @@ class Encoder(dict):
         """The ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
+        if any(name in text for name in self._added):
+            return self._encode(text)
         if not (text[0].isspace() or text[-1].isspace() or "\n\n\n" in text or "\n\n " in text):
             first, *words = text.replace("\n", " \n").split(" ")
             try:

@@ -139,7 +139,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
 def score_toxicity(docs: DataFrame, model: ToxicityModel, out: str = "toxicity") -> DataFrame:
     """``docs`` with ``out``: how likely the whole ``text`` is toxic, from 0 to 1.
 
-    A null or empty text gets the score of a text without telling words.
+    A null or empty text gets the score of a text without telling words. A
+    column of ``docs`` named ``out`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_scorer(lambda texts: shared.value.score(texts)[:, None])
