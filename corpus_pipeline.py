@@ -9,8 +9,10 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, language_id, ngram_join, packing, toxicity
+from vitrine.llm.features import free_name
 from vitrine.llm.tokens import default_tokenizer
 from vitrine.session import run_dir
 from vitrine.sources.tables import TableFolder
@@ -19,14 +21,15 @@ from vitrine.sources.tables import TableFolder
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = toxicity.train_toxicity(docs, TableFolder(spark, data_dir).labels)
-    return toxicity.score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without a language (null texts, texts without letters) and name that of the others."""
     model = language_id.train_languages(docs)
-    found = language_id.identify_languages(docs, model, "_lang").where(f"_lang <> '{language_id.UNKNOWN}'")
-    return found.withColumn("lang", found["_lang"]).select(docs.columns)
+    found = language_id.identify_languages(docs, model, "lang").where(F.col("lang") != language_id.UNKNOWN)
+    return found.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +43,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 token ids, one row per piece."""
-    return packing.pack_documents(docs, Path(default_tokenizer()).read_text(encoding="utf-8"))
+    """Pack the documents into sequences of 2048 token ids; one row per piece of a document in them."""
+    sequences = packing.pack_documents(docs, Path(default_tokenizer()).read_text(encoding="utf-8"))
+    return packing.read_pieces(sequences)
 
 
 STAGES = [
