@@ -87,7 +87,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of all documents under a model of nine tenths of them."""
     held_out = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0"
-    scores = score_texts(TableFolder(spark, data_dir).documents, learns=f"not ({held_out})")
+    scores = score_texts(TableFolder(spark, data_dir).documents, learns=f"not ({held_out})", group="lang")
     return scores.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
