@@ -6,10 +6,10 @@ import math
 
 import numpy as np
 
-from vitrine.llm.embedding_dedup import embedding_components
+from vitrine.llm.embedding_dedup import embedding_components, most_different
 
 
-def brute_force(rows: list[tuple]) -> dict[int, tuple]:
+def brute_force(rows: list[tuple], cosine: float = 0.93) -> dict[int, tuple]:
     """``(n_links, component_id)`` of every vector, from all pairs of a label."""
     links: dict[int, set[int]] = {i: set() for i, _, _ in rows}
     labels: dict = {}
@@ -18,7 +18,7 @@ def brute_force(rows: list[tuple]) -> dict[int, tuple]:
             labels.setdefault((label, len(v)), []).append((i, np.array(v, dtype=np.float64)))
     for members in labels.values():
         unit = np.stack([v / np.linalg.norm(v) for _, v in members])
-        for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.93, 1)).tolist():
+        for a, b in np.argwhere(np.triu(unit @ unit.T >= cosine, 1)).tolist():
             links[members[a][0]].add(members[b][0])
             links[members[b][0]].add(members[a][0])
     found: dict[int, int] = {}
@@ -55,3 +55,18 @@ def test_made_up_chains_and_odd_vectors(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_components(table).collect()}
     assert got == brute_force(rows)
     assert embedding_components(table.limit(0)).count() == 0
+
+
+def test_short_vectors_and_other_thresholds(spark):
+    draw = np.random.default_rng(8)
+    sizes = [1, 2, 3, 4, 5, 6, 7, 8, 9, 12]
+    rows = [(i, draw.normal(size=sizes[i % len(sizes)]).tolist(), 1) for i in range(3_000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for cosine in (0.93, 0.8):
+        got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_components(table, cosine).collect()}
+        assert got == brute_force(rows, cosine)
+
+
+def test_sketches_leave_room_for_every_threshold():
+    assert most_different(1.0) == 0
+    assert most_different(0.93) < most_different(0.5) < 128

@@ -10,7 +10,11 @@ decoding): combinations that can't reach the threshold are never formed.
 Vectors meet in a join on filters. Sign bits of random projections leave out
 pairs that are far apart, and exact cosines decide. The number of filters
 follows from the number of vectors, so that a filter holds few of them and a
-vector is in equally many at every size.
+vector is in equally many at every size. Codes are added until simulated pairs,
+just similar enough, all share a filter.
+
+Vectors of few components leave no room for blocks. They meet in the cells of a
+grid, where no pair can be missed.
 """
 
 from __future__ import annotations
@@ -27,12 +31,16 @@ from vitrine.operators.components import connected_components
 from vitrine.session import run_dir
 
 BLOCKS = 3
-#: Independent codes, and the common filters expected in each for a pair just similar enough.
+#: Fewest independent codes, and the common filters expected in each for a pair just similar enough.
 CODES, COMMON = 20, 2.0
+#: Simulated pairs that must all share a filter in half of the codes.
+TRIALS = 2_000
+#: Vectors of up to this many components use a grid.
+GRID_COMPONENTS = 8
 #: Vectors of one label that a filter holds on average.
 PER_FILTER = 4.0
-#: Sign bits of a sketch; a pair at cosine 0.9 differs in 18 of them on average, unrelated ones in 64.
-SKETCH_BITS, MOST_DIFFERENT = 128, 48
+#: Sign bits of a sketch; unrelated vectors differ in half of them.
+SKETCH_BITS = 128
 
 
 @dataclass(frozen=True)
@@ -58,6 +66,31 @@ class ProductCode:
         return rows, filters
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Cells as wide as two unit vectors that are just similar enough lie apart."""
+
+    width: float
+
+    def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ``(vector, cell)`` less than half a width apart.
+
+        The middle between two similar vectors is that close to both, so they
+        share its cell. Cells whose numbers clash only add pairs to compare.
+        """
+        rows, cells, far = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        for column in vectors.T:
+            at = column / self.width
+            own = np.floor(at)
+            side = np.where(at - own < 0.5, -1, 1)
+            gap = np.minimum(at - own, own + 1 - at)
+            near = far + gap[rows] ** 2 <= 0.2500001
+            own, side = own.astype(np.int64)[rows], side[rows]
+            cells = np.concatenate([cells * 1_000_003 + own, (cells * 1_000_003 + own + side)[near]])
+            rows, far = np.concatenate([rows, rows[near]]), np.concatenate([far, (far + gap[rows] ** 2)[near]])
+        return rows, cells
+
+
 def _upper_tail(dimensions: int, at: np.ndarray) -> np.ndarray:
     """How likely a random unit vector's first coordinate is at least ``at``."""
     grid = np.linspace(-1, 1, 20_001)
@@ -89,6 +122,35 @@ def product_code(dimensions: int, vectors: int, cosine: float, seed: int) -> Pro
     return ProductCode(rotation, codes, cut * np.sqrt(len(blocks)))
 
 
+def filters_for(dimensions: int, vectors: int, cosine: float) -> list[Grid] | list[ProductCode]:
+    """What brings together vectors of a length: a grid, or enough product codes."""
+    if dimensions <= GRID_COMPONENTS:
+        return [Grid(max(1e-6, np.sqrt(max(0.0, 2 - 2 * cosine))))]
+    draw = np.random.default_rng(5)
+    one, other = draw.normal(size=(2, TRIALS, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other *= np.sqrt(1 - cosine**2) / np.linalg.norm(other, axis=1, keepdims=True)
+    other += cosine * one
+    codes, missed = [], np.arange(TRIALS)
+    while len(missed):
+        codes.append(product_code(dimensions, vectors, cosine, len(codes)))
+        found = []
+        for at in range(0, len(missed), 512):
+            part = missed[at : at + 512]
+            (a, f), (b, g) = codes[-1].decode(one[part]), codes[-1].decode(other[part])
+            both = set(zip(a.tolist(), f.tolist())) & set(zip(b.tolist(), g.tolist()))
+            found += part[[row for row, _ in both]].tolist() if both else []
+        missed = np.setdiff1d(missed, found)
+    return codes + [product_code(dimensions, vectors, cosine, seed) for seed in range(len(codes), max(CODES, 2 * len(codes)))]
+
+
+def most_different(cosine: float) -> int:
+    """Sign bits in which vectors at ``cosine`` may differ: nine standard deviations above the mean."""
+    share = np.arccos(np.clip(cosine, -1, 1)) / np.pi
+    return int(np.ceil(SKETCH_BITS * share + 9 * np.sqrt(SKETCH_BITS * share * (1 - share))))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
@@ -117,7 +179,7 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     # Equal vectors are one from here on.
     distinct = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     largest = {r.d: r.n for r in distinct.groupBy("label", F.size("embedding").alias("d")).count().groupBy("d").agg(F.max("count").alias("n")).collect()}
-    codes = {d: [product_code(d, n, cosine, seed) for seed in range(CODES)] for d, n in largest.items()}
+    codes = {d: filters_for(d, n, cosine) for d, n in largest.items()}
     signs = {d: np.random.default_rng(99).normal(size=(d, SKETCH_BITS)) for d in largest}
     shared = spark.sparkContext.broadcast((codes, signs))
 
@@ -136,13 +198,13 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
                     for number, code in enumerate(codes[d]):
                         row, filters = code.decode(unit)
                         yield pa.record_batch([
-                            batch.column("label").take(pa.array(row)), pa.array(np.full(len(row), d * CODES + number)), pa.array(filters),
+                            batch.column("label").take(pa.array(row)), pa.array(np.full(len(row), (d << 20) + number)), pa.array(filters),
                             batch.column("id").take(pa.array(row)), pa.array(sketch[row, 0]), pa.array(sketch[row, 1]),
                         ], names=["label", "code", "filter", "id", "s", "t"])
 
     kind = distinct.schema["label"].dataType.simpleString()
     caps = stored(distinct.select("label", "embedding", "id").mapInArrow(decode, f"label {kind}, code long, filter long, id long, s long, t long"), "vector-filters")
-    near = F.expr(f"x.id < y.id and bit_count(x.s ^ y.s) + bit_count(x.t ^ y.t) <= {MOST_DIFFERENT}")
+    near = F.expr(f"x.id < y.id and bit_count(x.s ^ y.s) + bit_count(x.t ^ y.t) <= {most_different(cosine)}")
     same = F.expr("x.label = y.label and x.code = y.code and x.filter = y.filter")
     pairs = caps.alias("x").join(caps.alias("y"), same & near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
