@@ -7,6 +7,9 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow.parquet as pq
+
 from vitrine.llm import lexical_search
 from vitrine.llm.lexical_search import build_index, search
 
@@ -60,6 +63,22 @@ def test_results_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in search(index, queries, 3).collect()} == ranked(docs, items, 3)
 
 
+def test_postings_are_scored_in_parts(monkeypatch):
+    monkeypatch.setattr(lexical_search, "POSTINGS", 50)
+    pair, sizes = np.array([4, 1, 4, 2, 1, 7, 7, 3]), np.array([30, 30, 10, 5, 10, 60, 1, 5])
+    parts = lexical_search._parts(pair, sizes)
+    assert sorted(np.concatenate(parts)) == list(range(8)) and len(parts) > 1
+    assert sum(len(set(pair[part])) for part in parts) == len(set(pair))
+
+
+def test_index_is_stored_in_small_row_groups(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "ROW_GROUP", 1 << 20)
+    docs = spark.range(8000).selectExpr("id as doc_id", "array_join(transform(sequence(1, 60), k -> hex(hash(id, k))), ' ') as text").coalesce(1)
+    files = build_index(docs).blocks.inputFiles()
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0) for f in files]
+    assert groups and all(g.num_rows < 400 for g in groups)
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], f"{c} long, text string") for c in ("doc_id", "item_id"))
     some = spark.createDataFrame([(1, "a b")], "item_id long, text string")
