@@ -1,6 +1,6 @@
 """Stored search pages -> raw listing rows, next-page links and crawl health.
 
-Each page is parsed once, inside Spark tasks, by an Arrow-batched pandas UDF
+Each page is parsed once, inside Spark tasks, a few at a time
 (:func:`parse_pages`); the page keeps its other columns in the JVM and gains
 a ``has_next`` flag and an array of its cards (about fifty). Cards are then
 exploded with their position, so the three outputs share one parse.
@@ -8,6 +8,10 @@ exploded with their position, so the three outputs share one parse.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,15 +25,25 @@ PARSED_FIELDS = [
 ]
 
 
-def _parse_batches(batches):
+#: Pages parsed at a time.
+PAGES = 32
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from vitrine.sources.html_cards import parse_page
 
-    for pdf in batches:
-        parsed = [parse_page(h if isinstance(h, str) else None) for h in pdf["html"]]
-        out = pdf.drop(columns=["html"])
-        out["has_next"] = [p[0] for p in parsed]
-        out["cards"] = [[tuple(c[f] for f in RAW_FIELDS) for c in p[1]] for p in parsed]
-        yield out
+    for whole in batches:
+        for at in range(0, whole.num_rows, PAGES):
+            batch = whole.slice(at, PAGES)
+            parsed = [parse_page(html) for html in batch.column("html").to_pylist()]
+            cards = [card for _, found in parsed for card in found]
+            fields = pa.StructArray.from_arrays([pa.array([c[f] for c in cards], pa.string()) for f in RAW_FIELDS], RAW_FIELDS)
+            ends = list(accumulate((len(found) for _, found in parsed), initial=0))
+            kept = [name for name in batch.schema.names if name != "html"]
+            yield pa.record_batch(
+                [*(batch.column(name) for name in kept), pa.array([p[0] for p in parsed], pa.bool_()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), fields)],
+                names=[*kept, "has_next", "cards"],
+            )
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -44,14 +58,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def parse_in_place(pages: DataFrame) -> DataFrame:
     """As :func:`parse_pages`, keeping partitions and order.
 
-    Parsing runs in ``mapInPandas`` over Arrow batches. Being an operator of
+    Parsing runs in ``mapInArrow``. Being an operator of
     its own, it also keeps Spark from moving filters on its results (such as
     "has a next button") below the spreading shuffle, which would parse every
     page a second time in the scan's few tasks.
     """
     kept = [f for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(kept + PARSED_FIELDS)
-    return pages.mapInPandas(_parse_batches, schema)
+    return pages.mapInArrow(_parse_batches, schema)
 
 
 def cards_of(parsed: DataFrame) -> DataFrame:
