@@ -122,3 +122,19 @@ def test_backlog_split_into_batches(spark):
     urls = sorted(r._source for r in L.stream_output(spark, stream).collect())
     assert urls == ["u1", "u11", "u12", "u13", "u14", "u2", "u3", "u4"]
     assert len(os.listdir(f"{base}/curated")) == 2
+
+
+def test_one_batch_holds_the_loads_of_several_days(spark):
+    base = tempfile.mkdtemp(prefix="days-")
+    raw, arrivals = f"{base}/raw", f"{base}/arrivals"
+    os.makedirs(raw)
+    _write(raw, "notebooks_20240101_0900.jsonl", ROWS[:10], 1)
+    _write(raw, "notebooks_20240102_0900.jsonl", ROWS[10:], 11)
+    _arrive(spark, arrivals, ["notebooks_20240101_0900.jsonl"], 1)
+    _arrive(spark, arrivals, ["notebooks_20240102_0900.jsonl"], 2)
+    stream = L.landing_stream(spark, arrivals, base, ListingStore(spark, f"{base}/store"))
+    L.run_landing_stream(spark, stream, L.lines_from_folder(spark, raw), config=CleaningConfig(run_ts=RUN_TS), load="to_date(landed_at)")
+    # row 1 is not deduplicated against row 11 of the next day
+    urls = sorted(r._source for r in L.stream_output(spark, stream).collect())
+    assert urls == ["u1", "u11", "u12", "u13", "u14", "u2", "u3", "u4"]
+    assert len(os.listdir(f"{base}/curated")) == 1

@@ -6,9 +6,9 @@ The stream is a file stream of *arrival notices*: small records
 notice over exactly once and keeps its progress in the checkpoint, so a
 restarted stream neither repeats nor skips a file.
 
-Every micro-batch is cleaned on its own, exactly like one load: its files'
-lines are read, cleaned and deduplicated together, and the curated rows are
-written under the batch's id. Writing per batch id makes a replayed batch
+Every micro-batch is cleaned on its own, exactly like one load (or several,
+told apart by an expression): its files' lines are read, cleaned and
+deduplicated together, and the curated rows are written under the batch's id. Writing per batch id makes a replayed batch
 overwrite its own output instead of adding to it. The file names are
 registered in the manifest only after the rows are written. Additive market
 figures of each batch are kept next to the rows, so the running market KPIs
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.config import CleaningConfig
+from vitrine.config import OFFER_KEY, CleaningConfig
 from vitrine.functions.rules import BrandRules, NoiseTerms, noise_from, rules_from
 from vitrine.operators.cleaning import clean_listings
 from vitrine.operators.market import prepare_market
@@ -114,9 +114,12 @@ def batch_processor(
     rules: BrandRules | DataFrame | None = None,
     noise: NoiseTerms | DataFrame | None = None,
     config: CleaningConfig | None = None,
+    load: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the stream.
 
+    ``load`` is as in :func:`run_landing_stream`.
+
     Running it again for the same batch id (as Spark does after a failure)
     leaves the same output: rows and sums are written under the batch id,
     and the batch's file names are fixed by its first attempt.
@@ -127,7 +130,8 @@ def batch_processor(
     def process(batch: DataFrame, batch_id: int) -> None:
         out_path = _batch_path(stream.output, batch_id)
         kpi_path = _batch_path(stream.kpi_parts, batch_id)
-        names = batch.filter(F.col("source_file").endswith(RAW_SUFFIX)).select("source_file").distinct()
+        raw = batch.filter(F.col("source_file").endswith(RAW_SUFFIX))
+        names = raw.groupBy("source_file").agg(F.min(F.expr(load or "0")).alias("_load"))
         if not fs.exists(spark, f"{kpi_path}/_SUCCESS"):
             # A replay may find its files registered already; it rebuilds
             # its rows from the names fixed by the first attempt instead.
@@ -135,7 +139,10 @@ def batch_processor(
                 new = names.join(store.read_manifest(), "source_file", "left_anti")
                 new.write.mode("overwrite").parquet(f"{out_path}/names")
             new = spark.read.parquet(f"{out_path}/names")
-            curated = clean_listings(lines_of(new), rules, noise, config)
+            lines = lines_of(new)
+            if load:
+                lines = lines.join(new, "source_file")
+            curated = clean_listings(lines, rules, noise, config, key=("_load", *OFFER_KEY))
             curated.write.mode("overwrite").parquet(f"{out_path}/rows")
             written = spark.read.parquet(f"{out_path}/rows")
             batch_kpi_parts(written, batch_id).write.mode("overwrite").parquet(kpi_path)
@@ -153,6 +160,7 @@ def run_landing_stream(
     config: CleaningConfig | None = None,
     arrival_schema: T.StructType = ARRIVAL,
     max_arrival_files_per_batch: int = 1000,
+    load: str | None = None,
 ) -> None:
     """Process every arrival notice not processed yet, then stop.
 
@@ -162,8 +170,12 @@ def run_landing_stream(
     to keep the table current. ``max_arrival_files_per_batch`` splits a long
     backlog of arrival files into several micro-batches, which bounds the
     file list each batch reads.
+
+    Offers are deduplicated within a load. That is a micro-batch, unless ``load``
+    (a SQL expression of the notices, such as ``to_date(landed_at)``) tells the
+    loads in it apart. So a backlog of many days needs no micro-batch for each.
     """
-    process = batch_processor(spark, stream, lines_of, rules, noise, config)
+    process = batch_processor(spark, stream, lines_of, rules, noise, config, load)
     reader = spark.readStream.schema(arrival_schema).option("maxFileAge", "3650d")
     reader = reader.option("maxFilesPerTrigger", str(max_arrival_files_per_batch))
     arrivals = reader.parquet(stream.arrivals)
