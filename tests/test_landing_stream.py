@@ -9,6 +9,7 @@ import tempfile
 
 from tests.golden import ROWS, RUN_TS
 from vitrine.config import CleaningConfig
+from vitrine.sources.raw import spread_lines
 from vitrine.sources.store import ListingStore
 from vitrine.streaming import landing as L
 
@@ -138,3 +139,12 @@ def test_one_batch_holds_the_loads_of_several_days(spark):
     urls = sorted(r._source for r in L.stream_output(spark, stream).collect())
     assert urls == ["u1", "u11", "u12", "u13", "u14", "u2", "u3", "u4"]
     assert len(os.listdir(f"{base}/curated")) == 1
+
+
+def test_lines_lying_side_by_side_are_cleaned_by_many_tasks(spark):
+    side_by_side = spark.range(0, 200_000, 1, 1).selectExpr("'notebooks_20240101_0900.jsonl' AS source_file", "id AS line_no", "repeat('x', 100) AS name")
+    kept = spread_lines(side_by_side).where("length(name) = 100")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Filter") < plan.index("Exchange")
+    assert "Filter" not in plan[plan.index("Exchange"):]
+    assert kept.count() == 200_000

@@ -9,6 +9,7 @@ files (:func:`raw_lines`) or straight from a landing folder of JSON-lines files
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,17 @@ def raw_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.filter(F.col("source_file").endswith(RAW_SUFFIX)).join(names, "source_file", "left_semi").select(*cols)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """The same lines, dealt evenly over the tasks of the next step.
+
+    The files of one load often lie side by side in one or two parts of a large
+    table, so their texts would be cleaned by as many tasks. Spark moves filters
+    below a shuffle, but not below an observed count, which keeps them behind it.
+    """
+    dealt = lines.repartition("source_file", "line_no")
+    return dealt.observe(f"lines-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("lines"))
+
+
 def read_raw_listings(files: DataFrame, lines: DataFrame) -> DataFrame:
     """All lines of all raw files; an error when no raw file exists."""
     listed = require_raw_files(raw_files(files))

@@ -30,7 +30,7 @@ from vitrine.operators.cleaning import clean_listings
 from vitrine.operators.market import prepare_market
 from vitrine.schema import CURATED, CURATED_COLUMNS
 from vitrine.sources import fs
-from vitrine.sources.raw import RAW_SUFFIX, read_raw_files
+from vitrine.sources.raw import RAW_SUFFIX, read_raw_files, spread_lines
 from vitrine.sources.store import ListingStore
 
 ARRIVAL = T.StructType([
@@ -139,7 +139,7 @@ def batch_processor(
                 new = names.join(store.read_manifest(), "source_file", "left_anti")
                 new.write.mode("overwrite").parquet(f"{out_path}/names")
             new = spark.read.parquet(f"{out_path}/names")
-            lines = lines_of(new)
+            lines = spread_lines(lines_of(new))
             if load:
                 lines = lines.join(new, "source_file")
             curated = clean_listings(lines, rules, noise, config, key=("_load", *OFFER_KEY))
