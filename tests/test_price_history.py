@@ -160,3 +160,20 @@ def test_term_audit(spark, folder):
     rows = jobs.audit_noise_terms(spark, data_dir(folder)).collect()
     assert len(rows) == len(terms) and {r.term: tuple(r)[1:] for r in rows} == expected
     assert not math.isclose(sum(r.dropped for r in rows), 0) or not names
+
+
+def test_events_are_computed_once(spark, tmp_path):
+    log = str(tmp_path / "seen")
+
+    def note(batches):
+        for batch in batches:
+            with open(log, "a") as out:
+                out.write("x" * batch.num_rows)
+            yield batch
+
+    rows = spark.sql("SELECT 'a' AS listing, TIMESTAMP_NTZ '2024-01-02 00:00:00' AS at, id FROM range(7)")
+    facts = spark.sql("SELECT 'a' AS listing, TIMESTAMP_NTZ '2024-01-01 00:00:00' AS at, 5 AS known")
+    found = latest_known(rows.mapInArrow(note, rows.schema), facts, "listing", "at", "known").collect()
+    assert [r.known for r in found] == [5] * 7
+    with open(log) as seen:
+        assert len(seen.read()) == 7

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import parse_brl_price
+from vitrine.session import run_dir
 
 PRICE_MIN, PRICE_MAX = 1000.0, 10000.0
 
@@ -40,11 +41,14 @@ def latest_known(events: DataFrame, facts: DataFrame, key: str, at: str, fact: s
     Both frames have ``key`` and ``at``; a fact of the same moment counts. Facts
     and events of a key are read in time order day by day, and the days before
     are added as one fact each, so a key that holds a large part of all rows is
-    spread over as many tasks as it has days.
+    spread over as many tasks as it has days. All rows are stored first, since
+    they are read twice and events may be costly to come by.
     """
     columns = [c for c in events.columns if c not in (key, at)]
     rows = events.select(key, at, F.struct(*columns).alias("_event")).unionByName(facts.select(key, at, fact), allowMissingColumns=True)
-    rows = rows.withColumn("_day", F.to_date(at))
+    path = run_dir(events.sparkSession, "events-and-facts")
+    rows.withColumn("_day", F.to_date(at)).write.parquet(path)
+    rows = events.sparkSession.read.parquet(path)
     so_far = Window.partitionBy(key, "_day").orderBy(at, F.col("_event").isNotNull())
     today = rows.withColumn("_today", F.max(fact).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     days = rows.groupBy(key, "_day").agg(F.max(fact).alias("_last"))
