@@ -185,3 +185,9 @@ def test_snapshot_leaves_out_unknown_crawls_and_numbers_lines(spark):
     assert [r.line_no for r in back] == [1, 2, 3, 4, 5, 6]
     assert [r.url for r in back] == [ROWS[i]["url"] for i in (0, 1, 2, 0, 1, 2)]
     assert back[2].old_money == "2.499" and back[2].new_money is None and back[1].brand is None
+
+
+def test_a_task_never_gets_all_pages(spark):
+    pages = spark.range(40 * P.TASK_PAGES).selectExpr("id AS page_id", "CAST(NULL AS STRING) AS html")
+    per_task = P.parse_pages(pages).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert per_task.agg({"count": "max"}).first()[0] < 2 * P.TASK_PAGES

@@ -25,8 +25,18 @@ PARSED_FIELDS = [
 ]
 
 
-#: Pages parsed at a time.
-PAGES = 32
+#: Pages parsed at a time, and about how many a task gets.
+PAGES, TASK_PAGES = 32, 400
+
+
+def parsing_tasks(pages: DataFrame) -> int:
+    """The number of tasks that parse these pages.
+
+    Spark sends a task many pages at once, up to all it has. Its memory stays
+    the same for any number of pages if there are more tasks instead.
+    """
+    count = pages.select("page_id").count()
+    return max(1 + count // TASK_PAGES, min(1 + count // PAGES, pages.sparkSession.sparkContext.defaultParallelism))
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +62,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Parsing costs far more than moving a page, so the pages are first spread
     over the tasks by ``page_id``.
     """
-    return parse_in_place(pages if pages.isStreaming else pages.repartition("page_id"))
+    if pages.isStreaming:
+        return parse_in_place(pages)
+    return parse_in_place(pages.repartition(parsing_tasks(pages), "page_id"))
 
 
 def parse_in_place(pages: DataFrame) -> DataFrame:
