@@ -20,7 +20,7 @@ from vitrine.config import OFFER_KEY, CleaningConfig
 from vitrine.functions.rules import BrandRules, NoiseTerms, noise_from, rules_from
 from vitrine.operators.cleaning import clean_listings
 from vitrine.sources import fs
-from vitrine.sources.raw import raw_files
+from vitrine.sources.raw import raw_files, spread_lines
 from vitrine.streaming.landing import ARRIVAL
 
 PROGRESS = "crawled_at timestamp_ntz"
@@ -76,7 +76,7 @@ def publish_monthly_market(
         write(files.select("source_file", "crawled_at", "month", F.coalesce(newest >= _closes_at(grace_days), F.lit(False)).alias("late")), "files")
         files = spark.read.parquet(f"{root}/files/batch={batch_id}")
 
-        cleaned = clean_listings(lines_of(files), rules, noise, config, key=("source_file", *OFFER_KEY))
+        cleaned = clean_listings(spread_lines(lines_of(files)), rules, noise, config, key=("source_file", *OFFER_KEY))
         rows = cleaned.join(files.drop("crawled_at"), "source_file").select("month", "brand", "source_file", "name", "seller", "new_money", "late")
         write(rows, "cleaned")
         rows = spark.read.parquet(f"{root}/cleaned/batch={batch_id}")
