@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.sources import pages as P
 from vitrine.sources.html_cards import _TreeBuilder, parse_html, parse_page
+from vitrine.streaming.pages import PAGE
 
 
 def card(name=None, brand=None, seller=None, labels=(), old=None, new=None, url=None, style=0):
@@ -191,3 +192,8 @@ def test_a_task_never_gets_all_pages(spark):
     pages = spark.range(40 * P.TASK_PAGES).selectExpr("id AS page_id", "CAST(NULL AS STRING) AS html")
     per_task = P.parse_pages(pages).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert per_task.agg({"count": "max"}).first()[0] < 2 * P.TASK_PAGES
+
+
+def test_streamed_pages_of_one_file_are_parsed_by_many_tasks(spark, tmp_path):
+    plan = P.parse_pages(spark.readStream.schema(PAGE).parquet(str(tmp_path)))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("MapInArrow") < plan.index("RepartitionByExpression [page_id")

@@ -63,7 +63,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     over the tasks by ``page_id``.
     """
     if pages.isStreaming:
-        return parse_in_place(pages)
+        return parse_in_place(pages.repartition("page_id"))
     return parse_in_place(pages.repartition(parsing_tasks(pages), "page_id"))
 
 
