@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.config import RAW_FIELDS
-from vitrine.sources.pages import parse_in_place
+from vitrine.sources.pages import parse_in_place, parsing_tasks
 from vitrine.sources.raw import read_raw_folder
 
 LINE_ORDER = ("source_file", "fetched_at", "page_id", "card_pos")
@@ -35,7 +35,7 @@ def crawl_cards(pages: DataFrame, crawl_files: DataFrame) -> DataFrame:
     crawls = crawl_files.groupBy("crawl_id").agg(F.min("crawled_at").alias("crawled_at"))
     named = pages.join(crawls, "crawl_id").select(snapshot_name("crawled_at").alias("source_file"), "fetched_at", "page_id", "html")
     order = LINE_ORDER[:3]
-    parsed = parse_in_place(named.repartitionByRange(*order).sortWithinPartitions(*order))
+    parsed = parse_in_place(named.repartitionByRange(parsing_tasks(pages), *order).sortWithinPartitions(*order))
     cards = parsed.select(*order, F.posexplode_outer("cards").alias("_pos", "_card")).filter(F.col("_pos").isNotNull())
     return cards.select(*order, (F.col("_pos") + 1).cast("int").alias("card_pos"), *[F.col(f"_card.{f}").alias(f) for f in RAW_FIELDS])
 
