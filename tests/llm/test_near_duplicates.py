@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import drop_contaminated, find_items
-from vitrine.llm.ngram_join import drop_near_duplicates, jaccard_components
+from vitrine.llm.ngram_join import COUNTERS, drop_near_duplicates, jaccard_components, profile_sets, rare_keys, similar_pairs
+from vitrine.session import work_dir
+from vitrine.sources.fs import list_dirs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -69,6 +73,26 @@ def test_components_of_the_documents_equal_brute_force(spark, sf0001):
     assert got == components(texts, 4, 85)
 
 
+def test_only_similar_long_texts_are_compared_shingle_by_shingle(spark):
+    draw = random.Random(6)
+    passage = draw.choices([f"w{k}" for k in range(5000)], k=1500)
+    texts = [" ".join(draw.choices([f"w{k}" for k in range(5000)], k=n) + passage) for n in (1500, 1500, 1600, 3000, 900, 30, 31)]
+    rows = spark.createDataFrame([(k, k, t) for k, t in enumerate(texts)], "row long, doc_id long, text string")
+    profiles, frequency = profile_sets(rows, 4)
+    sets = profiles.select("set_id", F.col("n_shingles").alias("n"), "row", "sketch")
+    number = {r.row: r.set_id for r in sets.collect()}
+    pairs = spark.createDataFrame([(number[a], number[b]) for a in range(7) for b in range(a)], "a long, b long")
+    before = set(list_dirs(spark, f"{work_dir(spark)}/vitrine-runs"))
+    assert [{r.a, r.b} for r in similar_pairs(pairs, sets, rows, 4, 85).collect()] == [{number[5], number[6]}]
+    new = [d for d in list_dirs(spark, f"{work_dir(spark)}/vitrine-runs") if d not in before and d.startswith("shingle-sets")]
+    assert [spark.read.parquet(f"{work_dir(spark)}/vitrine-runs/{d}").count() for d in new] == [2]
+
+    # Most keys that sets share can't be the first of enough common ones.
+    keys = rare_keys(rows, np.zeros(COUNTERS), 4, 85)
+    assert {r.set_id for r in keys.where("near").groupBy("token").agg(F.explode(F.collect_set("set_id")).alias("set_id")).collect()} >= {number[5], number[6]}
+    assert keys.where("near").count() < keys.count() / 2
+
+
 def test_one_row_stays_of_each_group_whatever_its_doc_id(spark):
     draw = random.Random(2)
     a, b, c, d, e = (" ".join(draw.choices([f"w{k}" for k in range(200)], k=40)) for _ in range(5))
